@@ -1,10 +1,11 @@
 """Distributed CSV exports of predictions and metric summaries.
 
 Predictions are written by every task in parallel - no rows pass through
-the driver.  All fields are quoted and quotes are doubled, and leading or
-trailing spaces are kept, so text with tabs, quotes, newlines or padding
-reads back unchanged.  NULL is written as an empty unquoted field and the
-empty string as ``""``.
+the driver.  Fields holding the separator, quotes or line breaks are quoted
+with quotes doubled, and leading or trailing spaces are kept, so text with
+tabs, quotes, newlines or padding reads back unchanged.  NULL is written as
+an empty unquoted field and the empty string as ``""``, so the two stay
+apart.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ from pairlab.functions._col import as_col
 
 CSV_OPTIONS = {
     "header": "true",
-    "quoteAll": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -42,9 +42,13 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     return path
 
 
+# Read side: an unquoted empty field is NULL, a quoted empty field the empty string.
+NULL_MARK = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read a folder written by :func:`write_csv` back, all columns strings."""
-    reader = spark.read.options(header="true", escape='"', multiLine="true",
+    """Read a folder written by :func:`write_csv` back (strings unless ``schema``)."""
+    reader = spark.read.options(header="true", escape='"', multiLine="true", nullValue=NULL_MARK,
                                 ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
     if schema is not None:
         reader = reader.schema(schema)
