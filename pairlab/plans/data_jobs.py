@@ -16,7 +16,7 @@ from pairlab.operators import metrics as mt
 from pairlab.operators.latest import current_scores, latest_by_key, merge_latest
 from pairlab.operators.sampling import assign_folds, sample_fraction
 from pairlab.plans import sql_snippets as q
-from pairlab.plans.eval_jobs import scored_duplicates
+from pairlab.plans.eval_jobs import WRITE_METRICS_CSV_SQL, scored_duplicates
 from pairlab.plans.views import current_question_pairs
 from pairlab.session import job_dir, path_exists
 from pairlab.sources import tsv

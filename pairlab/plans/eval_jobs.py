@@ -416,6 +416,45 @@ def metrics_summary(spark: SparkSession, tables: str) -> DataFrame:
     return out.drop("metric_order")
 
 
+def _sql_nine_metrics(model_filter: str = "") -> str:
+    where = f"WHERE {model_filter}" if model_filter else ""
+    return f"""
+{q.SCORED_DUPLICATES.replace("labelled AS (SELECT * FROM scored WHERE label IN (0.0, 1.0))",
+                             f"labelled AS (SELECT * FROM scored WHERE label IN (0.0, 1.0) {'AND ' + model_filter if model_filter else ''})")},
+reg AS (SELECT model, split, avg((label - prediction) ^ 2) AS mse, sqrt(avg((label - prediction) ^ 2)) AS rmse,
+               avg(abs(label - prediction)) AS mae,
+               CASE WHEN var_pop(label) * count(*) = 0 THEN NULL
+                    ELSE 1 - sum((label - prediction) ^ 2) / (var_pop(label) * count(*)) END AS r2
+        FROM labelled GROUP BY model, split),
+pairs AS (SELECT p.model, p.split, sum(CASE WHEN p.score > n.score THEN 1.0 WHEN p.score = n.score THEN 0.5 ELSE 0.0 END)
+                 / (count(*)) AS auc
+          FROM labelled p JOIN labelled n ON p.model = n.model AND p.split = n.split
+          WHERE p.label = 1 AND n.label = 0 GROUP BY p.model, p.split),
+{_sql_class_stats('model, split')},
+wm AS (SELECT model, split, sum(tp) / sum(support) AS acc, sum(support * p) / sum(support) AS wp,
+              sum(support * r) / sum(support) AS wr, sum(support * f1) / sum(support) AS wf FROM f GROUP BY model, split),
+long AS (
+  SELECT model, split, 'MSE' AS metric, mse AS value FROM reg UNION ALL SELECT model, split, 'RMSE', rmse FROM reg
+  UNION ALL SELECT model, split, 'MAE', mae FROM reg UNION ALL SELECT model, split, 'R²', r2 FROM reg
+  UNION ALL SELECT r.model, r.split, 'AUC', a.auc FROM reg r LEFT JOIN pairs a USING (model, split)
+  UNION ALL SELECT model, split, 'Accuracy', acc FROM wm UNION ALL SELECT model, split, 'Precision', wp FROM wm
+  UNION ALL SELECT model, split, 'Recall', wr FROM wm UNION ALL SELECT model, split, 'F1', wf FROM wm)"""
+
+
+METRICS_SUMMARY_SQL = f"""
+WITH {_sql_nine_metrics()}
+SELECT model, metric, max(value) FILTER (WHERE split = 'train') AS train, max(value) FILTER (WHERE split = 'test') AS test
+FROM long GROUP BY model, metric
+"""
+
+WRITE_METRICS_CSV_SQL = f"""
+WITH {_sql_nine_metrics("model = 'dup_forest'")}
+SELECT metric AS "Metric", max(value) FILTER (WHERE split = 'train') AS "Training",
+       max(value) FILTER (WHERE split = 'test') AS "Test"
+FROM long GROUP BY metric
+"""
+
+
 def evaluation_report(spark: SparkSession, tables: str) -> DataFrame:
     """The whole evaluation of the stored predictions as one long table.
 

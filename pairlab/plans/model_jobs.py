@@ -142,8 +142,7 @@ def train_duplicate_logistic(spark: SparkSession, tables: str, reg: float = 0.01
     width, iterations, non-zero coefficients, intercept and training AUC.
     """
     train = duplicate_training_rows(spark, tables)
-    features = duplicate_features().fit(train)
-    assembled = features.transform(train).select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    _, assembled = md.fit_features(spark, train, duplicate_features(), ["label"])
     model = md.logistic_binary(reg, l1_ratio).fit(assembled)
     summary = model.summary
     items = [("training_rows", float(assembled.count())),
@@ -151,7 +150,6 @@ def train_duplicate_logistic(spark: SparkSession, tables: str, reg: float = 0.01
              ("nonzero_coefficients", float(model.coefficients.numNonzeros())),
              ("intercept", float(model.intercept)), ("training_auc", float(summary.areaUnderROC)),
              ("training_accuracy", float(summary.accuracy))]
-    assembled.unpersist()
     return spark.createDataFrame(items, "item string, value double")
 
 
@@ -159,11 +157,9 @@ def train_duplicate_logistic(spark: SparkSession, tables: str, reg: float = 0.01
 
 def _fit_nli3_candidates(spark: SparkSession, tables: str, seed: int = 42):
     train, held = nli3_rows(spark, tables, seed=seed)
-    features = nli3_features(seed=seed).fit(train)
-    assembled = features.transform(train).select("pair_id", "label", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    features, assembled = md.fit_features(spark, train, nli3_features(seed=seed), ["pair_id", "label"])
     softmax = md.logistic_multinomial().fit(assembled)
     forest = md.random_forest(seed=seed).fit(assembled)
-    assembled.unpersist()
     return train, held, features, {"nli_softmax": softmax, "nli_forest": forest}
 
 
@@ -208,14 +204,11 @@ def _nli3_fit_summary(spark: SparkSession, name: str, model, held_accuracy: floa
 
 def _train_nli3(spark: SparkSession, tables: str, name: str) -> DataFrame:
     train, held = nli3_rows(spark, tables)
-    features = nli3_features().fit(train)
-    assembled = features.transform(train).select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    features, assembled = md.fit_features(spark, train, nli3_features(), ["label"])
     est = md.random_forest() if name == "nli_forest" else md.logistic_multinomial()
     model = est.fit(assembled)
-    rows = assembled.count()
-    assembled.unpersist()
     acc = md.accuracy(model.transform(features.transform(held)).select("label", "prediction"))
-    return _nli3_fit_summary(spark, name, model, acc, rows)
+    return _nli3_fit_summary(spark, name, model, acc, assembled.count())
 
 
 def train_nli_softmax(spark: SparkSession, tables: str) -> DataFrame:

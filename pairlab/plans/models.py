@@ -17,7 +17,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,19 +53,51 @@ def random_forest(trees: int = 50, depth: int = 10, seed: int = 42) -> RandomFor
                                   seed=seed)
 
 
-def cross_validate(train: DataFrame, estimator, grid: list, key: str, folds: int, seed: int = 42,
-                   parallelism: int = 4):
-    """Grid search on mean held-out-fold ROC AUC (class-1 probability), then a refit.
+@dataclass
+class CrossValidation:
+    """Grid results of :func:`cross_validate`: settings, mean fold AUCs and the refitted best model."""
+
+    param_maps: list
+    avgMetrics: list
+    bestModel: object
+
+    def getEstimatorParamMaps(self) -> list:
+        return self.param_maps
+
 
-    Returns the fitted ``CrossValidatorModel``.  Ties between settings go to
-    the earlier setting of the grid.
+def cross_validate(train: DataFrame, estimator, grid: list, key: str, folds: int, seed: int = 42,
+                   parallelism: int = 4) -> CrossValidation:
+    """Grid search on mean held-out-fold ROC AUC (class-1 probability), then a refit on all rows.
+
+    Folds are keyed by ``key`` and ``seed``.  ``train`` should be a table
+    read from storage rather than a cached DataFrame: each fit then caches
+    its own compact training blocks, which iterative solvers read much
+    faster.  Fits of different settings and folds run ``parallelism`` at a
+    time.  Ties between settings go to the earlier setting of the grid.
     """
-    with_folds = assign_folds(train, key, folds, seed, fold_col="fold")
+    from concurrent.futures import ThreadPoolExecutor
+
+    with_folds = assign_folds(train, key, folds, seed, fold_col="_fold")
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="probability",
                                               metricName="areaUnderROC", numBins=0)
-    cv = CrossValidator(estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds,
-                        foldCol="fold", seed=seed, parallelism=parallelism)
-    return cv.fit(with_folds)
+
+    def fold_auc(task):
+        i, j = task
+        fit_rows = with_folds.filter(F.col("_fold") != i).drop("_fold")
+        held = with_folds.filter(F.col("_fold") == i).drop("_fold")
+        model = estimator.copy(grid[j]).fit(fit_rows)
+        return j, evaluator.evaluate(model.transform(held))
+
+    tasks = [(i, j) for i in range(folds) for j in range(len(grid))]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(fold_auc, tasks))
+    sums = [0.0] * len(grid)
+    for j, auc in results:
+        sums[j] += auc
+    means = [v / folds for v in sums]
+    best = max(range(len(grid)), key=lambda j: (means[j], -j))
+    best_model = estimator.copy(grid[best]).fit(train)
+    return CrossValidation(grid, means, best_model)
 
 
 def grid_table(spark: SparkSession, cv_model, names: dict) -> DataFrame:
@@ -80,23 +112,42 @@ def grid_table(spark: SparkSession, cv_model, names: dict) -> DataFrame:
 
 def best_setting(cv_model, names) -> dict:
     """The winning setting's parameters."""
-    import numpy as np
-
-    best = cv_model.getEstimatorParamMaps()[int(np.argmax(cv_model.avgMetrics))]
+    metrics = list(cv_model.avgMetrics)
+    best = cv_model.getEstimatorParamMaps()[metrics.index(max(metrics))]
     return {p.name: v for p, v in best.items() if p.name in names}
 
 
-def fit_tuned(spark: SparkSession, train: DataFrame, features, estimator, grid: list, names: dict, key: str,
-              folds: int, seed: int = 42, parallelism: int = 4) -> Tuned:
-    """Fit features on ``train``, cross-validate the classifier and refit the best."""
-    feature_model = features.fit(train)
-    assembled = feature_model.transform(train).select(key, "label", "features").persist(StorageLevel.MEMORY_AND_DISK)
+def fit_features(spark: SparkSession, train: DataFrame, features, columns) -> tuple[PipelineModel, DataFrame]:
+    """Fit ``features`` on ``train`` and return the model and its training vectors as a written table.
+
+    The training rows are persisted while the feature stages fit (each
+    estimator stage passes over them); the assembled vectors are written
+    once to the session's shared folder, which cuts the lineage back to the
+    raw tables before the model fits, and read back.
+    """
+    from pairlab.session import job_dir
+
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        cv_model = cross_validate(assembled, estimator, grid, key, folds, seed, parallelism)
-        table = grid_table(spark, cv_model, names)
-        best = best_setting(cv_model, names)
+        feature_model = features.fit(train)
+        path = job_dir(spark, "training_features")
+        feature_model.transform(train).select(*columns, "features").write.mode("overwrite").parquet(path)
     finally:
-        assembled.unpersist()
+        train.unpersist()
+    return feature_model, spark.read.parquet(path)
+
+
+def fit_tuned(spark: SparkSession, train: DataFrame, features, estimator, grid: list, names: dict, key: str,
+              folds: int, seed: int = 42, parallelism: int = 4) -> Tuned:
+    """Fit features on ``train``, cross-validate the classifier and refit the best.
+
+    Features come from :func:`fit_features`; only the classifier is fitted
+    per fold and setting.
+    """
+    feature_model, assembled = fit_features(spark, train, features, [key, "label"])
+    cv_model = cross_validate(assembled, estimator, grid, key, folds, seed, parallelism)
+    table = grid_table(spark, cv_model, names)
+    best = best_setting(cv_model, names)
     full = PipelineModel(stages=[*feature_model.stages, cv_model.bestModel])
     return Tuned(full, table, best, feature_model)
 
