@@ -46,42 +46,46 @@ def _group_totals(df: DataFrame, group_cols: Sequence[str], label: str) -> DataF
 
 
 def roc_curve(df: DataFrame, group_cols: Sequence[str] = (), label: str = "label",
-              score: str = "score") -> DataFrame:
-    """(group..., threshold, fpr, tpr): a start point with NULL threshold, then one per score."""
+              score: str = "score", cum: DataFrame | None = None) -> DataFrame:
+    """(group..., threshold, fpr, tpr): a start point with NULL threshold, then one per score.
+
+    ``cum`` may pass precomputed :func:`cumulative_counts` of ``df`` so that
+    several curves share one pass.
+    """
     group_cols = list(group_cols)
-    cum = cumulative_counts(df, group_cols, label, score)
+    cum = cumulative_counts(df, group_cols, label, score) if cum is None else cum
     points = cum.select(*group_cols, F.col("score").alias("threshold"),
                         _ratio(F.col("cum_neg"), F.col("N")).alias("fpr"),
                         _ratio(F.col("cum_pos"), F.col("P")).alias("tpr"))
-    start = (df.filter(F.col(score).isNotNull()).select(*group_cols).distinct()
+    start = (cum.select(*group_cols).distinct()
              .select(*group_cols, F.lit(None).cast("double").alias("threshold"),
                      F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr")))
     return start.unionByName(points)
 
 
 def pr_curve(df: DataFrame, group_cols: Sequence[str] = (), label: str = "label",
-             score: str = "score") -> DataFrame:
+             score: str = "score", cum: DataFrame | None = None) -> DataFrame:
     """(group..., threshold, precision, recall): an end point (NULL, 1, 0), then one per score."""
     group_cols = list(group_cols)
-    cum = cumulative_counts(df, group_cols, label, score)
+    cum = cumulative_counts(df, group_cols, label, score) if cum is None else cum
     points = cum.select(*group_cols, F.col("score").alias("threshold"),
                         _ratio(F.col("cum_pos"), F.col("cum_pos") + F.col("cum_neg")).alias("precision"),
                         _ratio(F.col("cum_pos"), F.col("P")).alias("recall"))
-    end = (df.filter(F.col(score).isNotNull()).select(*group_cols).distinct()
+    end = (cum.select(*group_cols).distinct()
            .select(*group_cols, F.lit(None).cast("double").alias("threshold"),
                    F.lit(1.0).alias("precision"), F.lit(0.0).alias("recall")))
     return end.unionByName(points)
 
 
 def roc_auc(df: DataFrame, group_cols: Sequence[str] = (), label: str = "label",
-            score: str = "score") -> DataFrame:
+            score: str = "score", cum: DataFrame | None = None) -> DataFrame:
     """(group..., positives, negatives, auc): exact tie-aware area; NULL if a class is absent.
 
     Each score contributes ``neg_t * (positives above t + pos_t / 2)``, the
     trapezoid between consecutive ROC points, summed by a grouped aggregate.
     """
     group_cols = list(group_cols)
-    cum = cumulative_counts(df, group_cols, label, score)
+    cum = cumulative_counts(df, group_cols, label, score) if cum is None else cum
     part = F.col("neg") * (F.col("cum_pos") - F.col("pos") + F.col("pos") / 2.0)
     agg = cum.groupBy(*group_cols).agg(F.sum(part).alias("_area"),
                                        F.first("P").alias("positives"),

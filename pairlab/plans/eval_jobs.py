@@ -462,12 +462,20 @@ def evaluation_report(spark: SparkSession, tables: str) -> DataFrame:
     curves and the score histogram; labelled three-way predictions get
     weighted metrics, the confusion matrix and the class report; every
     model gets its prediction distribution.  Columns: report, model,
-    split, item, value.
+    split, item, value.  The two scored projections are written once to
+    the session's shared folder, so the many report parts read a narrow
+    table instead of repeating the merges and the join.
     """
     from pairlab.operators.evaluate import evaluate, long_report
-
-    dup = evaluate(scored_duplicates(spark, tables), ["model", "split"], kind="binary")
-    nli = evaluate(scored_nli(spark, tables), ["model", "split"], kind="multiclass")
+    from pairlab.session import job_dir
+
+    base = job_dir(spark, "evaluation_report")
+    keep = ["model", "split", "label", "prediction", "score"]
+    scored_duplicates(spark, tables).select(*keep).write.mode("overwrite").parquet(f"{base}/duplicate")
+    scored_nli(spark, tables).select("model", "split", "label", "prediction").write.mode("overwrite") \
+        .parquet(f"{base}/nli3")
+    dup = evaluate(spark.read.parquet(f"{base}/duplicate"), ["model", "split"], kind="binary")
+    nli = evaluate(spark.read.parquet(f"{base}/nli3"), ["model", "split"], kind="multiclass")
     dist = prediction_distribution(spark, tables)
     return long_report({**{f"duplicate.{k}": v for k, v in dup.items()},
                         **{f"nli3.{k}": v for k, v in nli.items()},
