@@ -35,6 +35,12 @@ def row_count(df: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     return df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"))
 
 
+def filter_outcome(df: DataFrame, label: float, prediction: float, label_col: str = "label",
+                   prediction_col: str = "prediction") -> DataFrame:
+    """Rows with the given label and prediction, such as false positives (0, 1)."""
+    return df.filter((F.col(label_col) == label) & (F.col(prediction_col) == prediction))
+
+
 def binary_counts(df: DataFrame, group_cols: Sequence[str] = (), label: str = "label",
                   prediction: str = "prediction") -> DataFrame:
     """tp, tn, fp, fn and n per group, class 1 positive."""

@@ -207,7 +207,9 @@ def load_by_day(spark: SparkSession, source: DataFrame, target: str, time_col: s
         if name in finished:
             continue
         start = dt.datetime.combine(day, dt.time())
-        rows = source.filter((F.col(time_col) >= F.lit(start)) & (F.col(time_col) < F.lit(start + dt.timedelta(days=1))))
+        lo = F.lit(start.isoformat(sep=" ")).cast(source.schema[time_col].dataType)
+        hi = F.lit((start + dt.timedelta(days=1)).isoformat(sep=" ")).cast(source.schema[time_col].dataType)
+        rows = source.filter((F.col(time_col) >= lo) & (F.col(time_col) < hi))
         rows.write.mode("overwrite").parquet(f"{target}/deltas/day={name}")
         _touch(spark, f"{done_dir}/{name}.done")
         processed += 1

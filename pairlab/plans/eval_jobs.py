@@ -143,12 +143,7 @@ SELECT model, split, mse, sqrt(mse) AS rmse, mae, CASE WHEN sst = 0 THEN NULL EL
 def false_positive_pairs(spark: SparkSession, tables: str) -> DataFrame:
     """Pairs each duplicate model flags as duplicates although labelled 0, with both questions."""
     df = scored_duplicates(spark, tables, extra_pair_columns=["question1", "question2"])
-    return mt_filter_outcome(df, 0.0, 1.0).select("model", "pair_id", "question1", "question2", "score")
-
-
-def mt_filter_outcome(df: DataFrame, label: float, prediction: float) -> DataFrame:
-    """Rows with the given label and prediction (for example false positives)."""
-    return df.filter((F.col("label") == label) & (F.col("prediction") == prediction))
+    return mt.filter_outcome(df, 0.0, 1.0).select("model", "pair_id", "question1", "question2", "score")
 
 
 FALSE_POSITIVE_PAIRS_SQL = f"""
