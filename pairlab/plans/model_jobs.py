@@ -87,8 +87,9 @@ def duplicate_detection(spark: SparkSession, tables: str) -> DataFrame:
     """
     out_dir = job_dir(spark, "duplicate_detection")
     tuned = fit_duplicate_model(spark, tables)
-    train = duplicate_training_rows(spark, tables)
-    scored = _score_duplicates(tuned.model, train, ["pair_id", "label"]).withColumnRenamed("probability", "score")
+    classifier = tuned.model.stages[-1]
+    scored = md.class_one_probability(classifier.transform(tuned.training).select(
+        "pair_id", "label", "prediction", "probability")).withColumnRenamed("probability", "score")
     scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
     report = _training_report(spark, scored)
     report.write.mode("overwrite").parquet(f"{out_dir}/training_report")

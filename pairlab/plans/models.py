@@ -32,6 +32,7 @@ class Tuned:
     grid: DataFrame
     best: dict
     features: PipelineModel
+    training: DataFrame | None = None
 
 
 def logistic_binary(reg: float = 0.01, l1_ratio: float = 0.0, threshold: float = 0.5,
@@ -149,7 +150,7 @@ def fit_tuned(spark: SparkSession, train: DataFrame, features, estimator, grid:
     table = grid_table(spark, cv_model, names)
     best = best_setting(cv_model, names)
     full = PipelineModel(stages=[*feature_model.stages, cv_model.bestModel])
-    return Tuned(full, table, best, feature_model)
+    return Tuned(full, table, best, feature_model, assembled)
 
 
 def duplicate_grid(lr: LogisticRegression) -> list:

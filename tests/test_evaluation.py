@@ -110,3 +110,16 @@ def test_class_report_rows(spark):
     assert set(rep) == {"entailment", "contradiction", "neutral", "accuracy", "macro avg", "weighted avg"}
     assert rep["entailment"].precision == pytest.approx(0.5) and rep["entailment"].recall == 1.0
     assert rep["accuracy"].f1 == pytest.approx(0.5) and rep["accuracy"].support == 4
+
+
+def test_hot_group_is_split_into_ranges(spark):
+    # One group holds nearly all distinct scores; its running sums must come from many ranges.
+    data = [("hot", float(i), 1) for i in range(3000)] + [("cold", float(i), 1) for i in range(5)]
+    df = spark.createDataFrame(data, "g string, x double, v long")
+    from pairlab.operators.cumulative import assign_ranges
+
+    ranged, small = assign_ranges(df, ["g"], "x", 50)
+    sizes = [r["count"] for r in ranged.filter("g = 'hot'").groupBy("_range").count().collect()]
+    assert small and len(sizes) >= 40 and max(sizes) <= 3000 / 20
+    out = {r.x: r.cum_v for r in running_totals(df, ["g"], "x", ["v"], ranges=50).filter("g = 'hot'").collect()}
+    assert all(out[float(i)] == 3000 - i for i in range(3000))
