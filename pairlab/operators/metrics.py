@@ -172,6 +172,22 @@ def class_report(df: DataFrame, group_cols: Sequence[str] = (), label: str = "la
     return per_class.unionByName(summary)
 
 
+def select_model(df: DataFrame, model_col: str = "model", preferred: str | None = None, label: str = "label",
+                 prediction: str = "prediction") -> DataFrame:
+    """(model, rows, accuracy, chosen): the most accurate candidate is chosen.
+
+    On equal accuracy ``preferred`` wins, then the later model name.  The
+    per-model table is one grouped aggregate; the winner is a single
+    aggregate row read back.
+    """
+    acc = df.groupBy(model_col).agg(F.count(F.lit(1)).alias("rows"),
+                                    F.avg((F.col(prediction) == F.col(label)).cast("double")).alias("accuracy"))
+    pref = (F.col(model_col) == preferred) if preferred is not None else F.lit(False)
+    best = acc.agg(F.max_by(model_col, F.struct("accuracy", pref.alias("_p"), F.col(model_col))).alias("b")).first()
+    return acc.select(F.col(model_col).alias("model"), "rows", "accuracy",
+                      (F.col(model_col) == F.lit(best["b"])).alias("chosen"))
+
+
 def prediction_distribution(df: DataFrame, group_cols: Sequence[str] = (),
                             prediction: str = "prediction") -> DataFrame:
     """Rows per predicted class (NULL predictions left out); needs no labels."""

@@ -53,3 +53,11 @@ def sample_capped(df: DataFrame, n: int = 10000, seed: int = 42, key: str | None
 def assign_folds(df: DataFrame, key: str, k: int = 5, seed: int = 42, fold_col: str = "fold") -> DataFrame:
     """Add ``fold_col`` in ``0..k-1``, a function of the key and seed only."""
     return df.withColumn(fold_col, keyed_fold(F.col(key), k, seed))
+
+
+def preview(df: DataFrame, columns, n: int = 5, order_by=None) -> DataFrame:
+    """The first ``n`` rows of ``columns`` in ``order_by`` order (a distributed top-n)."""
+    out = df.select(*columns)
+    if order_by is not None:
+        out = out.orderBy(*([order_by] if isinstance(order_by, str) else order_by))
+    return out.limit(n)

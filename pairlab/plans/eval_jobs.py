@@ -386,12 +386,7 @@ UNION ALL SELECT model, 'weighted avg', wp, wr, wf, CAST(n AS BIGINT) FROM t
 
 def select_nli_model(spark: SparkSession, tables: str, preferred: str = "nli_forest") -> DataFrame:
     """Pick the stored three-way model with the best held-out accuracy; ties go to ``preferred``."""
-    df = scored_nli(spark, tables).filter(F.col("split") == "test")
-    acc = df.groupBy("model").agg(F.count(F.lit(1)).alias("rows"),
-                                  F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"))
-    best = acc.agg(F.max_by("model", F.struct("accuracy", (F.col("model") == preferred).alias("_p"),
-                                              F.col("model"))).alias("best")).first()["best"]
-    return acc.select("model", "rows", "accuracy", (F.col("model") == F.lit(best)).alias("chosen"))
+    return mt.select_model(scored_nli(spark, tables).filter(F.col("split") == "test"), "model", preferred)
 
 
 SELECT_NLI_MODEL_SQL = f"""

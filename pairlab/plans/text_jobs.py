@@ -16,6 +16,7 @@ from pairlab.functions import features as pf
 from pairlab.functions import labels as lb
 from pairlab.functions import text as tx
 from pairlab.operators.lemmatize import lemmatize
+from pairlab.operators.sampling import preview
 from pairlab.plans import sql_snippets as q
 from pairlab.plans.views import (
     NLI2_SCALAR_COLUMNS,
@@ -88,7 +89,7 @@ FROM current_pairs
 
 def preview_cleaned_pairs(spark: SparkSession, tables: str, n: int = 5) -> DataFrame:
     """The ``n`` current pairs with the smallest pair_id, cleaned (a top-n, not a sample)."""
-    return fill_empty_questions(spark, tables).orderBy("pair_id").limit(n)
+    return preview(fill_empty_questions(spark, tables), ["pair_id", "q1_clean", "q2_clean"], n, "pair_id")
 
 
 PREVIEW_CLEANED_PAIRS_SQL = f"""
