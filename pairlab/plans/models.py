@@ -121,20 +121,27 @@ def best_setting(cv_model, names) -> dict:
 def fit_features(spark: SparkSession, train: DataFrame, features, columns) -> tuple[PipelineModel, DataFrame]:
     """Fit ``features`` on ``train`` and return the model and its training vectors as a written table.
 
-    The training rows are persisted while the feature stages fit (each
-    estimator stage passes over them); the assembled vectors are written
-    once to the session's shared folder, which cuts the lineage back to the
-    raw tables before the model fits, and read back.
+    The first stage (the cleaning, token and pair-scalar columns) is applied
+    once and its output persisted, so each later estimator stage (IDF,
+    vocabularies, word vectors, scaler) reads prepared tokens instead of
+    cleaning the raw text again.  The assembled vectors are written once to
+    the session's shared folder, which cuts the lineage back to the raw
+    tables before the model fits, and read back.
     """
+    from pyspark.ml import Pipeline
+
     from pairlab.session import job_dir
 
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    stages = features.getStages()
+    text_stage, rest = stages[0], stages[1:]
+    prepared = text_stage.transform(train).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        feature_model = features.fit(train)
+        rest_model = Pipeline(stages=rest).fit(prepared)
+        feature_model = PipelineModel(stages=[text_stage, *rest_model.stages])
         path = job_dir(spark, "training_features")
-        feature_model.transform(train).select(*columns, "features").write.mode("overwrite").parquet(path)
+        rest_model.transform(prepared).select(*columns, "features").write.mode("overwrite").parquet(path)
     finally:
-        train.unpersist()
+        prepared.unpersist()
     return feature_model, spark.read.parquet(path)
 
 
