@@ -470,3 +470,46 @@ def evaluation_report(spark: SparkSession, tables: str) -> DataFrame:
     return long_report({**{f"duplicate.{k}": v for k, v in dup.items()},
                         **{f"nli3.{k}": v for k, v in nli.items()},
                         "all.prediction_distribution": dist})
+
+
+def hot_question_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Duplicate-model quality on pairs that contain the most frequent question, against the rest.
+
+    The most frequent question is the id seen most often as either side of
+    the current pairs (ties to the smaller id), found by one grouped count
+    and a top-1; each scored pair is then tagged ``hot_question`` or
+    ``other``.  Returns model, segment, rows, accuracy, precision, recall and
+    F1 (class 1 positive).
+    """
+    pairs = current_question_pairs(spark, tables, ["qid1", "qid2"])
+    ids = pairs.select(F.explode(F.array("qid1", "qid2")).alias("qid"))
+    top = ids.groupBy("qid").agg(F.count(F.lit(1)).alias("n")).orderBy(F.col("n").desc(), "qid").limit(1).collect()
+    hot = top[0]["qid"] if top else None
+    scored = scored_duplicates(spark, tables, extra_pair_columns=["qid1", "qid2"])
+    segment = F.when((F.col("qid1") == F.lit(hot)) | (F.col("qid2") == F.lit(hot)), F.lit("hot_question")) \
+        .otherwise(F.lit("other"))
+    scored = scored.withColumn("segment", segment)
+    rows = scored.groupBy("model", "segment").agg(F.count(F.lit(1)).alias("rows"))
+    return rows.join(mt.binary_metrics(scored, ["model", "segment"]), ["model", "segment"])
+
+
+HOT_QUESTION_QUALITY_SQL = f"""
+WITH {q.SCORED_DUPLICATES},
+ids AS (SELECT unnest([qid1, qid2]) AS qid FROM current_pairs),
+hot AS (SELECT qid FROM ids GROUP BY qid ORDER BY count(*) DESC, qid LIMIT 1),
+seg AS (SELECT l.*, CASE WHEN p.qid1 = (SELECT qid FROM hot) OR p.qid2 = (SELECT qid FROM hot)
+                         THEN 'hot_question' ELSE 'other' END AS segment
+        FROM labelled l JOIN current_pairs p USING (pair_id)),
+c AS (SELECT model, segment, count(*) AS rows,
+             count(*) FILTER (WHERE label = 1 AND prediction = 1) AS tp,
+             count(*) FILTER (WHERE label = 0 AND prediction = 0) AS tn,
+             count(*) FILTER (WHERE label = 0 AND prediction = 1) AS fp,
+             count(*) FILTER (WHERE label = 1 AND prediction = 0) AS fn
+      FROM seg GROUP BY model, segment),
+m AS (SELECT *, CASE WHEN tp + tn + fp + fn = 0 THEN 0.0 ELSE (tp + tn) / (tp + tn + fp + fn) END AS accuracy,
+             CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS precision,
+             CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS recall FROM c)
+SELECT model, segment, rows, accuracy, precision, recall,
+       CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1
+FROM m
+"""
