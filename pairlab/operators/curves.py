@@ -40,11 +40,6 @@ def cumulative_counts(df: DataFrame, group_cols: Sequence[str], label: str = "la
     return out.withColumnRenamed("total_pos", "P").withColumnRenamed("total_neg", "N")
 
 
-def _group_totals(df: DataFrame, group_cols: Sequence[str], label: str) -> DataFrame:
-    return df.groupBy(*group_cols).agg(F.count_if(F.col(label) == 1).alias("P"),
-                                       F.count_if(F.col(label) == 0).alias("N"))
-
-
 def roc_curve(df: DataFrame, group_cols: Sequence[str] = (), label: str = "label",
               score: str = "score", cum: DataFrame | None = None) -> DataFrame:
     """(group..., threshold, fpr, tpr): a start point with NULL threshold, then one per score.
