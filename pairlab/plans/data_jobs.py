@@ -7,6 +7,7 @@ Jobs that write put their output under the session's shared folder (see
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,8 +38,8 @@ TEST_FILE_KINDS = ("duplicates", "inference3", "inference2")
 
 def _write_parse(spark: SparkSession, name: str, parsed: tsv.ParsedLines) -> DataFrame:
     base = job_dir(spark, name)
-    parsed.rows.write.mode("overwrite").parquet(f"{base}/rows")
-    parsed.quarantine.write.mode("overwrite").parquet(f"{base}/quarantine")
+    parsed.rows.write.mode("errorifexists").parquet(f"{base}/rows")
+    parsed.quarantine.write.mode("errorifexists").parquet(f"{base}/quarantine")
     return spark.read.parquet(f"{base}/rows")
 
 
@@ -121,7 +122,12 @@ FROM d WHERE len(f) = hn
 # --- merging deliveries --------------------------------------------------------------
 
 def snapshot_paths(spark: SparkSession, target: str) -> list[str]:
-    """Committed snapshot folders of a versioned target, oldest first."""
+    """Committed snapshot folders of a versioned target, oldest first.
+
+    A snapshot folder is ``snapshot=<version>-<attempt>``; only folders whose
+    write committed (a ``_SUCCESS`` marker) count, so an interrupted write
+    is never read.
+    """
     if not path_exists(spark, target):
         return []
     jvm = spark.sparkContext._jvm
@@ -131,7 +137,7 @@ def snapshot_paths(spark: SparkSession, target: str) -> list[str]:
     for st in fs.listStatus(root):
         name = st.getPath().getName()
         if name.startswith("snapshot=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            found.append((int(name.split("=", 1)[1]), st.getPath().toString()))
+            found.append((int(name.split("=", 1)[1].split("-", 1)[0]), st.getPath().toString()))
     return [p for _, p in sorted(found)]
 
 
@@ -140,15 +146,15 @@ def upsert(spark: SparkSession, updates: DataFrame, target: str, keys=("pair_id"
     """Merge ``updates`` into the versioned table at ``target``; returns the new snapshot path.
 
     The current snapshot and the updates are merged by key, the greatest
-    ``order`` winning, and written as the next snapshot; a snapshot is only
-    current once its write committed.  Re-running with the same input
-    writes an identical snapshot.
+    ``order`` winning, and written as a new snapshot folder; a snapshot is
+    only current once its write committed, and nothing is overwritten.
+    Re-running with the same input writes an identical snapshot.
     """
     snaps = snapshot_paths(spark, target)
     current = spark.read.parquet(snaps[-1]) if snaps else None
     merged = merge_latest(current, updates, list(keys), list(order))
-    nxt = f"{target.rstrip('/')}/snapshot={len(snaps):06d}"
-    merged.write.mode("overwrite").parquet(nxt)
+    nxt = f"{target.rstrip('/')}/snapshot={len(snaps):06d}-{uuid.uuid4().hex[:12]}"
+    merged.write.mode("errorifexists").parquet(nxt)
     return nxt
 
 
@@ -185,48 +191,61 @@ def _touch(spark: SparkSession, path: str) -> None:
 
 
 def load_by_day(spark: SparkSession, source: DataFrame, target: str, time_col: str = "ingested_at",
-                keys=("pair_id",), stop_after: int | None = None) -> bool:
+                keys=("pair_id",), stop_after: int | None = None) -> str | None:
     """Load ``source`` into ``target`` one UTC day of ``time_col`` at a time, resumably.
 
-    Each day's rows are written as that day's delta (with overwrite), then
-    the day is recorded as finished; the merge by key (greatest
-    ``time_col`` wins) is applied when the deltas are compacted, which gives
-    the same rows as merging day by day and keeps each daily step a
-    shuffle-free filtered copy.  A rerun skips finished days and redoes an interrupted one,
-    so no day changes the result twice.  ``stop_after`` stops after that
-    many days (as an interruption would).  Returns True when every day is
-    finished; the current table is then compacted from the deltas into
-    ``<target>/current``.
+    Each day's rows are written as a new delta folder, then the day is
+    recorded as finished together with that folder; the merge by key
+    (greatest ``time_col`` wins) is applied when the recorded deltas are
+    compacted, which gives the same rows as merging day by day and keeps
+    each daily step a shuffle-free filtered copy.  A rerun skips finished
+    days and redoes an unfinished one in a fresh folder (a half-written
+    attempt is never recorded, so never read), so no day changes the result
+    twice.  ``stop_after`` stops after that many days, as an interruption
+    would.  Returns the compacted current table's path once every day is
+    finished, else None.
     """
     done_dir = f"{target}/_finished_days"
-    finished = {n[: -len(".done")] for n in _list_names(spark, done_dir) if n.endswith(".done")}
+    finished = {}
+    for n in _list_names(spark, done_dir):
+        if n.endswith(".done"):
+            day, attempt = n[: -len(".done")].split(".", 1)
+            finished[day] = f"{target}/deltas/day={day}/attempt={attempt}"
     days = [r["day"] for r in source.select(F.to_date(time_col).alias("day")).distinct().orderBy("day").collect()]
     processed = 0
+    time_type = source.schema[time_col].dataType
     for day in days:
         name = day.isoformat()
         if name in finished:
             continue
         start = dt.datetime.combine(day, dt.time())
-        lo = F.lit(start.isoformat(sep=" ")).cast(source.schema[time_col].dataType)
-        hi = F.lit((start + dt.timedelta(days=1)).isoformat(sep=" ")).cast(source.schema[time_col].dataType)
-        rows = source.filter((F.col(time_col) >= lo) & (F.col(time_col) < hi))
-        rows.write.mode("overwrite").parquet(f"{target}/deltas/day={name}")
-        _touch(spark, f"{done_dir}/{name}.done")
+        lo = F.lit(start.isoformat(sep=" ")).cast(time_type)
+        hi = F.lit((start + dt.timedelta(days=1)).isoformat(sep=" ")).cast(time_type)
+        attempt = "a" + uuid.uuid4().hex[:12]
+        path = f"{target}/deltas/day={name}/attempt={attempt}"
+        source.filter((F.col(time_col) >= lo) & (F.col(time_col) < hi)).write.mode("errorifexists").parquet(path)
+        _touch(spark, f"{done_dir}/{name}.{attempt}.done")
+        finished[name] = path
         processed += 1
-        if stop_after is not None and processed >= stop_after and len(finished) + processed < len(days):
-            return False
-    deltas = spark.read.parquet(f"{target}/deltas").drop("day")
-    latest_by_key(deltas, list(keys), [time_col]).write.mode("overwrite").parquet(f"{target}/current")
-    return True
+        if stop_after is not None and processed >= stop_after and len(finished) < len(days):
+            return None
+    current = f"{target}/current/attempt=a{uuid.uuid4().hex[:12]}"
+    if finished:
+        deltas = spark.read.parquet(*finished.values())
+        latest_by_key(deltas, list(keys), [time_col]).write.mode("errorifexists").parquet(current)
+    else:
+        source.limit(0).write.mode("errorifexists").parquet(current)
+    return current
 
 
 def incremental_question_pair_load(spark: SparkSession, tables: str) -> DataFrame:
     """Question pairs loaded day by day into the current-pairs table, resumable after a stop."""
     target = job_dir(spark, "question_pairs_by_day")
     source = load_table(spark, tables, "question_pairs")
-    while not load_by_day(spark, source, target):
-        pass
-    return spark.read.parquet(f"{target}/current").select(*QUESTION_PAIR_COLUMNS)
+    current = load_by_day(spark, source, target)
+    while current is None:
+        current = load_by_day(spark, source, target)
+    return spark.read.parquet(current).select(*QUESTION_PAIR_COLUMNS)
 
 
 INCREMENTAL_QUESTION_PAIR_LOAD_SQL = UPSERT_QUESTION_PAIRS_SQL

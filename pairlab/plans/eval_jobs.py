@@ -461,8 +461,8 @@ def evaluation_report(spark: SparkSession, tables: str) -> DataFrame:
 
     base = job_dir(spark, "evaluation_report")
     keep = ["model", "split", "label", "prediction", "score"]
-    scored_duplicates(spark, tables).select(*keep).write.mode("overwrite").parquet(f"{base}/duplicate")
-    scored_nli(spark, tables).select("model", "split", "label", "prediction").write.mode("overwrite") \
+    scored_duplicates(spark, tables).select(*keep).write.mode("errorifexists").parquet(f"{base}/duplicate")
+    scored_nli(spark, tables).select("model", "split", "label", "prediction").write.mode("errorifexists") \
         .parquet(f"{base}/nli3")
     dup = evaluate(spark.read.parquet(f"{base}/duplicate"), ["model", "split"], kind="binary")
     nli = evaluate(spark.read.parquet(f"{base}/nli3"), ["model", "split"], kind="multiclass")

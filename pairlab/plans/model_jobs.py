@@ -92,9 +92,9 @@ def duplicate_detection(spark: SparkSession, tables: str) -> DataFrame:
         "pair_id", "label", "prediction", "probability")).withColumnRenamed("probability", "score")
     scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
     report = _training_report(spark, scored)
-    report.write.mode("overwrite").parquet(f"{out_dir}/training_report")
-    cv.roc_curve(sample_capped(scored, n=10000, key="pair_id"), []).write.mode("overwrite").parquet(f"{out_dir}/roc")
-    tuned.grid.write.mode("overwrite").parquet(f"{out_dir}/grid")
+    report.write.mode("errorifexists").parquet(f"{out_dir}/training_report")
+    cv.roc_curve(sample_capped(scored, n=10000, key="pair_id"), []).write.mode("errorifexists").parquet(f"{out_dir}/roc")
+    tuned.grid.write.mode("errorifexists").parquet(f"{out_dir}/grid")
     scored.unpersist()
     test = load_table(spark, tables, "question_pairs_test").select("test_id", "question1", "question2")
     preds = _score_duplicates(tuned.model, test, ["test_id", "question1", "question2"])
@@ -130,7 +130,7 @@ def score_question_pairs(spark: SparkSession, tables: str) -> DataFrame:
     """Fit, save and reload the duplicate model, then score every test pair with the reloaded one."""
     tuned = fit_duplicate_model(spark, tables)
     path = job_dir(spark, "duplicate_model")
-    tuned.model.write().overwrite().save(path)
+    tuned.model.write().save(path)
     loaded = PipelineModel.load(path)
     test = load_table(spark, tables, "question_pairs_test").select("test_id", "question1", "question2")
     return loaded.transform(test).select("test_id", "prediction", vector_to_array("probability").alias("probability"))
@@ -178,11 +178,11 @@ def nli_three_way(spark: SparkSession, tables: str) -> DataFrame:
     accs = {name: md.accuracy(df) for name, df in scored.items()}
     chosen = "nli_forest" if accs["nli_forest"] >= accs["nli_softmax"] else "nli_softmax"
     spark.createDataFrame([(n, a, n == chosen) for n, a in accs.items()], "model string, accuracy double, chosen boolean") \
-        .write.mode("overwrite").parquet(f"{out_dir}/selection")
+        .write.mode("errorifexists").parquet(f"{out_dir}/selection")
     best = scored[chosen]
-    mt.weighted_metrics(best).write.mode("overwrite").parquet(f"{out_dir}/weighted_metrics")
-    mt.confusion_matrix(best).write.mode("overwrite").parquet(f"{out_dir}/confusion_matrix")
-    mt.class_report(best).write.mode("overwrite").parquet(f"{out_dir}/class_report")
+    mt.weighted_metrics(best).write.mode("errorifexists").parquet(f"{out_dir}/weighted_metrics")
+    mt.confusion_matrix(best).write.mode("errorifexists").parquet(f"{out_dir}/confusion_matrix")
+    mt.class_report(best).write.mode("errorifexists").parquet(f"{out_dir}/class_report")
     held_feat.unpersist()
     model = PipelineModel(stages=[*features.stages, candidates[chosen]])
     test = load_table(spark, tables, "nli_pairs_test").select("index", "sentence1", "sentence2")
@@ -260,8 +260,8 @@ def nli_binary(spark: SparkSession, tables: str) -> DataFrame:
     out_dir = job_dir(spark, "nli_binary")
     tuned = fit_nli2_model(spark, tables)
     spark.createDataFrame([(k, float(v)) for k, v in tuned.best.items()], "param string, value double") \
-        .write.mode("overwrite").parquet(f"{out_dir}/best_params")
-    _importances(spark, tuned, 15).write.mode("overwrite").parquet(f"{out_dir}/top_features")
+        .write.mode("errorifexists").parquet(f"{out_dir}/best_params")
+    _importances(spark, tuned, 15).write.mode("errorifexists").parquet(f"{out_dir}/top_features")
     train = nli2_training_rows(spark, tables).select("index", "sentence1", "sentence2", "label")
     test = load_table(spark, tables, "binary_nli_pairs_test").select(
         "index", "sentence1", "sentence2", F.col("label").cast("double").alias("label"))
@@ -274,8 +274,8 @@ def nli_binary(spark: SparkSession, tables: str) -> DataFrame:
     wr.write_metrics(summary.select(F.col("metric").alias("Metric"), "Training", "Test", "metric_order"),
                      f"{out_dir}/metrics_csv")
     test_scored = scored.filter(F.col("split") == "test")
-    mt.prediction_distribution(test_scored).write.mode("overwrite").parquet(f"{out_dir}/prediction_distribution")
-    mt.score_histogram(test_scored, [], "score").write.mode("overwrite").parquet(f"{out_dir}/score_histogram")
+    mt.prediction_distribution(test_scored).write.mode("errorifexists").parquet(f"{out_dir}/prediction_distribution")
+    mt.score_histogram(test_scored, [], "score").write.mode("errorifexists").parquet(f"{out_dir}/score_histogram")
     scored.unpersist()
     preds = md.class_one_probability(tuned.model.transform(test).select("index", "prediction", "probability"))
     return preds

@@ -139,7 +139,7 @@ def fit_features(spark: SparkSession, train: DataFrame, features, columns) -> tu
         rest_model = Pipeline(stages=rest).fit(prepared)
         feature_model = PipelineModel(stages=[text_stage, *rest_model.stages])
         path = job_dir(spark, "training_features")
-        rest_model.transform(prepared).select(*columns, "features").write.mode("overwrite").parquet(path)
+        rest_model.transform(prepared).select(*columns, "features").write.mode("errorifexists").parquet(path)
     finally:
         prepared.unpersist()
     return feature_model, spark.read.parquet(path)

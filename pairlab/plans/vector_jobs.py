@@ -131,7 +131,7 @@ def word2vec_word_vectors(spark: SparkSession, tables: str, dim: int = 100, seed
     model = w2v.fit(df)
     side = job_dir(spark, "word2vec_row_embeddings")
     model.transform(df).select("index", vector_to_array("embedding").alias("embedding")) \
-        .write.mode("overwrite").parquet(side)
+        .write.mode("errorifexists").parquet(side)
     stats = vc.term_stats(df, "filtered_ab").filter(F.col("tf") >= 2)
     vectors = model.getVectors().select("word", vector_to_array("vector").alias("vector"))
     return stats.select(F.col("term").alias("word"), F.col("tf").alias("occurrences")) \

@@ -36,8 +36,8 @@ def vector_json(vector) -> Column:
     return array_json(vector_to_array(as_col(vector)))
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
-    """Write ``df`` as a CSV folder with a header; returns the path."""
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
+    """Write ``df`` as a CSV folder with a header to a new ``path``; returns the path."""
     df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
     return path
 

@@ -100,9 +100,9 @@ def test_daily_load_resumes_after_stops(spark):
     df = _deliveries(spark)
     full = sorted(latest_by_key(df, ["pair_id"], ["ingested_at"]).collect())
     target = os.path.join(tempfile.mkdtemp(), "by_day")
-    assert load_by_day(spark, df, target, stop_after=1) is False
-    assert load_by_day(spark, df, target, stop_after=1) is False
-    assert load_by_day(spark, df, target) is True
-    assert sorted(spark.read.parquet(f"{target}/current").select(*df.columns).collect()) == full
-    assert load_by_day(spark, df, target) is True
-    assert sorted(spark.read.parquet(f"{target}/current").select(*df.columns).collect()) == full
+    assert load_by_day(spark, df, target, stop_after=1) is None
+    assert load_by_day(spark, df, target, stop_after=1) is None
+    current = load_by_day(spark, df, target)
+    assert sorted(spark.read.parquet(current).select(*df.columns).collect()) == full
+    again = load_by_day(spark, df, target)
+    assert sorted(spark.read.parquet(again).select(*df.columns).collect()) == full
