@@ -34,3 +34,9 @@ def test_model_filter_pushed_to_scan(spark, sf001):
 def test_latest_merge_aggregates_before_shuffle(spark, sf001):
     p = plan(current_question_pairs(spark, sf001, ["is_duplicate"]))
     assert "partial_max_by" in p
+
+
+def test_curve_windows_are_split_by_range(spark, sf001):
+    p = plan(eval_jobs.roc_curve(spark, sf001))
+    windows = [line for line in p.split("\n") if "Window [" in line]
+    assert windows and all("_range" in line for line in windows if "cum" in line or "_local" in line)
