@@ -1,10 +1,11 @@
 """Where jobs write intermediate and output tables.
 
 Jobs that write (exports, ingests, upserts, streams) put their files under
-the shared folder the cluster names in ``spark.checkpoint.dir``, read from
-the running session.  Only a session running in local mode with no such
-setting gets a fresh folder of its own, which is then also registered as the
-session's checkpoint folder.
+the shared folder the cluster names in ``spark.checkpoint.dir`` (or the
+checkpoint folder set on the running SparkContext).  Only a session running
+in local mode with neither gets a fresh folder of its own, registered as the
+SparkContext's checkpoint folder (the setting itself cannot change at run
+time).
 """
 
 from __future__ import annotations
@@ -27,10 +28,8 @@ def shared_dir(spark: SparkSession) -> str:
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    d = tempfile.mkdtemp(prefix="pairlab-")
-    spark.conf.set("spark.checkpoint.dir", d)
-    spark.sparkContext.setCheckpointDir(d)
-    return d.rstrip("/")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pairlab-"))
+    return spark.sparkContext._jsc.sc().getCheckpointDir().get().rstrip("/")
 
 
 def job_dir(spark: SparkSession, name: str, fresh: bool = True) -> str:

@@ -106,3 +106,18 @@ def test_daily_load_resumes_after_stops(spark):
     assert sorted(spark.read.parquet(current).select(*df.columns).collect()) == full
     again = load_by_day(spark, df, target)
     assert sorted(spark.read.parquet(again).select(*df.columns).collect()) == full
+
+
+def test_shared_folder_falls_back_to_the_context_checkpoint_folder(spark):
+    from pairlab import session
+
+    class NoSetting:
+        def get(self, key, default=None):
+            return default
+
+    class SessionWithoutSetting:
+        conf = NoSetting()
+        sparkContext = spark.sparkContext
+
+    expected = spark.sparkContext._jsc.sc().getCheckpointDir().get().rstrip("/")
+    assert session.shared_dir(SessionWithoutSetting()) == expected
