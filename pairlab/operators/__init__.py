@@ -1,0 +1 @@
+"""DataFrame operators: merges, samples, running totals, curves, metrics, vocabularies, lemmas."""

@@ -1,0 +1 @@
+"""Spark ML pipelines, model training and tuning, and the named jobs over pair tables."""

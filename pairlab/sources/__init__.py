@@ -1,0 +1 @@
+"""Table loading, landed-file parsing with quarantine, and CSV writers."""
