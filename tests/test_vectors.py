@@ -75,3 +75,17 @@ def test_word2vec_embedding_is_mean_over_all_tokens(spark):
     for s, r in zip(sents, model.transform(df).select(vector_to_array("e").alias("e")).collect()):
         want = sum((vectors[w] for w in s if w in vectors), np.zeros(5)) / max(len(s), 1)
         assert np.allclose(r.e, want, atol=1e-6)
+
+
+def test_word2vec_job_counts_and_repeatability(spark, sf0001):
+    import math
+
+    from pairlab.plans import vector_jobs
+
+    a = {r.word: (r.occurrences, r.vector) for r in vector_jobs.word2vec_word_vectors(spark, sf0001).collect()}
+    b = {r.word: (r.occurrences, r.vector) for r in vector_jobs.word2vec_word_vectors(spark, sf0001).collect()}
+    assert a.keys() == b.keys() and all(a[w][0] == b[w][0] and np.allclose(a[w][1], b[w][1]) for w in a)
+    view = vector_jobs._combined_view(spark, sf0001)
+    counts = {r.term: r.tf for r in vc.term_stats(view, "filtered_ab").collect() if r.tf >= 2}
+    assert {w: o for w, (o, _) in a.items()} == counts
+    assert all(len(v) == 100 and all(math.isfinite(x) for x in v) for _, v in a.values())
