@@ -109,3 +109,28 @@ def test_keyed_unit_matches_md5_rule(spark):
     got = [r.u for r in df.select(lb.keyed_unit("k", 42).alias("u")).collect()]
     want = [int(hashlib.md5(f"42:{k}".encode()).hexdigest()[:8], 16) / 2 ** 32 for k in (1000000000017, 8000000000001)]
     assert got == pytest.approx(want)
+
+
+def test_lemmatize_join_path_equals_constant_map_path(spark, monkeypatch):
+    from pairlab.operators import lemmatize as lm
+
+    # Made-up lexicon for the test: a repeated row, a capitalised variant, two lemmas and a NULL one.
+    lexicon = spark.createDataFrame([("is", "be"), ("is", "be"), ("Is", "BE"), ("cats", "cat"), ("cats", "cats"),
+                                     ("ran", None)], "form string, lemma string")
+    rows = spark.createDataFrame([(1, ["is", "cats", "", "ran", "Is"]), (2, []), (3, None)],
+                                 "k int, t array<string>")
+    by_map = {r.k: r.lemmas for r in lm.lemmatize(rows, "k", "t", lexicon).collect()}
+    monkeypatch.setattr(lm, "MAX_CONSTANT_LEXICON", 1)
+    by_join = {r.k: r.lemmas for r in lm.lemmatize(rows, "k", "t", lexicon).collect()}
+    assert by_map == {1: ["be", "cat", "", "ran", "BE"], 2: [], 3: []}
+    assert by_join == by_map
+
+
+def test_select_model_prefers_named_model_on_ties(spark):
+    from pairlab.operators.metrics import select_model
+
+    df = spark.createDataFrame([("nli_softmax", 0.0, 0.0), ("nli_softmax", 1.0, 0.0),
+                                ("nli_forest", 0.0, 0.0), ("nli_forest", 1.0, 2.0)],
+                               "model string, label double, prediction double")
+    chosen = {r.model: r.chosen for r in select_model(df, preferred="nli_forest").collect()}
+    assert chosen == {"nli_softmax": False, "nli_forest": True}
