@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 
@@ -123,3 +125,17 @@ def test_hot_group_is_split_into_ranges(spark):
     assert small and len(sizes) >= 40 and max(sizes) <= 3000 / 20
     out = {r.x: r.cum_v for r in running_totals(df, ["g"], "x", ["v"], ranges=50).filter("g = 'hot'").collect()}
     assert all(out[float(i)] == 3000 - i for i in range(3000))
+
+
+def test_paths_beyond_broadcast_bounds_give_same_results(spark, monkeypatch):
+    from pairlab.operators import cumulative, metrics
+
+    data = [(g, float(i % 17), i % 2) for g in ("a", "b", "c") for i in range(60)]
+    df = spark.createDataFrame(data, "g string, x double, v long")
+    counts = df.groupBy("g", "x").agg(F.sum("v").alias("v"))
+    small = sorted(running_totals(counts, ["g"], "x", ["v"], ranges=5).collect())
+    hist_small = sorted(metrics.score_histogram(df.withColumnRenamed("x", "score"), ["g"]).collect())
+    monkeypatch.setattr(cumulative, "MAX_BROADCAST_GROUPS", 1)
+    monkeypatch.setattr(metrics, "MAX_BROADCAST_GROUPS", 1)
+    assert sorted(running_totals(counts, ["g"], "x", ["v"], ranges=5).collect()) == small
+    assert sorted(metrics.score_histogram(df.withColumnRenamed("x", "score"), ["g"]).collect()) == hist_small

@@ -121,3 +121,11 @@ def test_shared_folder_falls_back_to_the_context_checkpoint_folder(spark):
 
     expected = spark.sparkContext._jsc.sc().getCheckpointDir().get().rstrip("/")
     assert session.shared_dir(SessionWithoutSetting()) == expected
+
+
+def test_header_join_beyond_broadcast_bound(spark, monkeypatch):
+    lines = spark.createDataFrame(LINES + [("f2", 1, "a\tb"), ("f2", 2, "1\t2"), ("f2", 3, "3")],
+                                  "file string, line_no long, line string")
+    want = sorted(tsv.parse_landed_lines(lines, ["x", "y"]).rows.collect())
+    monkeypatch.setattr(tsv, "MAX_BROADCAST_FILES", 1)
+    assert sorted(tsv.parse_landed_lines(lines, ["x", "y"]).rows.collect()) == want
