@@ -28,7 +28,9 @@ def test_matches_reference_sql(spark, sf001, mod, job, sql_name):
 
 @pytest.mark.parametrize("job", ["token_overlap", "nli2_pair_scalars", "lemmatize_tokens", "roc_curve",
                                  "class_report", "ingest_binary_tsv_inferred", "pair_table_profile",
-                                 "upsert_question_pairs", "score_histogram", "count_vectors"])
+                                 "upsert_question_pairs", "score_histogram", "count_vectors", "metrics_summary",
+                                 "sampled_roc_curve", "hot_question_quality", "export_duplicate_predictions",
+                                 "standardize_scalars", "ingest_unlabelled_tsv"])
 def test_matches_reference_sql_on_dirty_tables(spark, odd, job):
     for mod in MODULES:
         if hasattr(mod, job):
