@@ -7,8 +7,7 @@ until none can be first any more.  Two signatures agree at a place with the prob
 of the shingle weights.
 
 Signatures are cut into bands, and classes that share a band are candidates.  A shared band
-never lists its pairs: its members are compared with two of them, the pivots, drawn anew for each
-band.  A pair is linked if the exact Jaccard similarity of its shingle sets is high enough.  Bands
+never lists its pairs: its members are compared with two of them, the pivots.  A pair is linked if the exact Jaccard similarity of its shingle sets is high enough.  Bands
 whose members are still in different groups are drawn again with other pivots until a
 draw finds no further link.
 """
@@ -80,8 +79,13 @@ def _shingle_set(texts: pd.Series) -> pd.Series:
 
 
 def _pairs(bands: DataFrame, draw: int, least: float) -> DataFrame:
-    """Members of each band with its two pivots, where set sizes allow the similarity."""
-    member = F.struct(F.xxhash64("id", "band", F.lit(draw)).alias("h"), "id", "n")
+    """Members of each band with its two pivots, where set sizes allow the similarity.
+
+    In the first draw a text has the same rank in all its bands, so that the many bands of one
+    large group mostly share their pivots and a member is compared with few of them.
+    """
+    rank = F.xxhash64("id", "band", F.lit(draw)) if draw else F.xxhash64("id")
+    member = F.struct(rank.alias("h"), "id", "n")
     pivots = bands.groupBy("band").agg(F.min(member).alias("p"), F.max(member).alias("q")).filter("p.id <> q.id")
     pivots = pivots.select("band", F.explode(F.array("p", "q")).alias("p"))
     return (bands.join(pivots, "band").filter(F.col("p.id") != F.col("id"))
