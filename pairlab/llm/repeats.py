@@ -84,6 +84,17 @@ def _cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["n_bytes", "removed", "kept"])
 
 
+@F.pandas_udf(T.ArrayType(T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.IntegerType())])))
+def _ranges(starts: pd.Series) -> pd.Series:
+    """Whole numbers as ranges of neighbours."""
+    out = []
+    for found in starts:
+        at = np.sort(np.asarray(found))
+        cuts = np.flatnonzero(np.diff(at) > 1) + 1
+        out.append([{"a": int(r[0]), "b": int(r[-1]) + 1} for r in np.split(at, cuts)])
+    return pd.Series(out)
+
+
 def match_lengths(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """For each place of the joined texts, the longest match that starts at any other place.
 
@@ -198,8 +209,8 @@ def _repeated_runs(docs: DataFrame, found: DataFrame, window: int, index_bytes:
     each = cut.filter(F.col("kinds") > most_runs).select(
         "route", "digest", "copies", F.posexplode(strings("bytes")).alias("a", "string"))
     often = each.groupBy("string").agg(F.sum("copies").alias("n")).filter("n > 1").select("string")
-    large = each.join(often, "string").groupBy("route", "digest").agg(F.collect_list(F.struct(
-        F.col("a"), (F.col("a") + 1).alias("b"))).cast(_SPANS).alias("spans"))
+    large = each.join(often, "string").groupBy("route", "digest").agg(F.collect_set("a").alias("starts")).select(
+        "route", "digest", _ranges("starts").alias("spans"))
     return plain.union(small).union(large)
 
 
