@@ -109,7 +109,7 @@ def _frequent(docs: DataFrame, text: str, definition: str, sample_rows: int, siz
 
 
 def count_tokens(docs: DataFrame, definition: str, text: str = "text", key: str = "doc_id",
-                 sample_rows: int = 4000, dictionary_size: int = 200_000) -> DataFrame:
+                 sample_rows: int = 12_000, dictionary_size: int = 500_000) -> DataFrame:
     """``key``, ``n_bytes`` and ``n_tokens`` of every row's whole text.
 
     ``definition`` is the content of the tokenizer's JSON file.  Special tokens written out in a
