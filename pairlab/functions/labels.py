@@ -23,6 +23,10 @@ def encode_nli_label(gold, classes=NLI_CLASSES, default: float | None = 2.0) ->
     return expr.otherwise(F.lit(default).cast("double"))
 
 
+# A number in digits; a cast alone would also take forms such as 1d, NaN and inf.
+DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def encode_binary_label(flag, default: float | None = 0.0) -> Column:
     """NULL flag to ``default``; other text, trimmed, read as a number.
 
@@ -31,7 +35,7 @@ def encode_binary_label(flag, default: float | None = 0.0) -> Column:
     """
     f = as_col(flag)
     return (F.when(f.isNull(), F.lit(default).cast("double"))
-            .otherwise(F.trim(f).try_cast("double")))
+            .when(F.trim(f).rlike(DECIMAL_NUMBER), F.trim(f).try_cast("double")))
 
 
 def decode_nli_label(prediction, classes=NLI_CLASSES) -> Column:

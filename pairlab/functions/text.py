@@ -57,7 +57,9 @@ EMPTY_SENTENCE = "empty_sentence"
 NOT_LETTER_OR_ASCII_SPACE = r"[^a-zA-Z\s]"
 ASCII_PUNCTUATION = r"\p{Punct}"
 WHITE_SPACE_RUN = r"[\p{IsWhite_Space}\x{1C}-\x{1F}]+"
-TRAILING_ASCII_SPACE = r"\s+$"
+
+# White space that separates tokens.
+ASCII_SPACE = " \t\n\x0b\f\r"
 
 
 def clean_letters(text) -> Column:
@@ -99,7 +101,7 @@ def tokenize(text, drop_empty: bool = False) -> Column:
     NULL.  ``drop_empty=True`` removes every empty token.
     """
     c = F.lower(as_col(text))
-    stripped = F.regexp_replace(c, TRAILING_ASCII_SPACE, "")
+    stripped = F.rtrim(c, F.lit(ASCII_SPACE))
     tokens = (
         F.when(c.isNull(), F.lit(None))
         .when(c == "", F.array(F.lit("")))

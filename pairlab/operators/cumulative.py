@@ -5,8 +5,8 @@ task, which does not survive one model holding a third of all scores.  Here
 each group's values are first cut into ordered ranges at approximate
 quantiles; running sums are taken inside each range (many small windows that
 run in parallel) and each range then adds the total of the ranges before it.
-The per-range totals are tiny (groups x ranges rows) and are joined back by
-broadcast, with their size checked first.
+The per-range totals have groups x ranges rows; Spark broadcasts them where
+they are small enough.
 """
 
 from __future__ import annotations
@@ -16,10 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Above this many groups the range table is joined by shuffle instead of
-# broadcast (adaptive execution then splits skewed partitions).
-MAX_BROADCAST_GROUPS = 20000
-
 
 def range_cuts(
     df: DataFrame,
@@ -27,23 +23,12 @@ def range_cuts(
     order_col: str,
     ranges: int,
     accuracy: int = 10000,
-) -> tuple[DataFrame, bool]:
-    """Per group, ``ranges - 1`` approximate quantile cut points of ``order_col``.
-
-    Returns the cut table and whether it is small enough to broadcast.  The
-    table is read back to the driver only when it is bounded by
-    :data:`MAX_BROADCAST_GROUPS` rows.
-    """
+) -> DataFrame:
+    """Per group, ``ranges - 1`` approximate quantile cut points of ``order_col``."""
     group_cols = list(group_cols)
     pcts = [i / ranges for i in range(1, ranges)] or [0.5]
     agg = F.percentile_approx(F.col(order_col).cast("double"), pcts, accuracy).alias("_cuts")
-    cuts = df.groupBy(*group_cols).agg(agg)
-    rows = cuts.limit(MAX_BROADCAST_GROUPS + 1).collect()
-    if len(rows) > MAX_BROADCAST_GROUPS:
-        return cuts, False
-    spark = df.sparkSession
-    small = spark.createDataFrame(rows, schema=cuts.schema) if rows else cuts.limit(0)
-    return small, True
+    return df.groupBy(*group_cols).agg(agg)
 
 
 def assign_ranges(
@@ -53,21 +38,23 @@ def assign_ranges(
     ranges: int,
     descending: bool = True,
     range_col: str = "_range",
-) -> tuple[DataFrame, bool]:
+    cuts: DataFrame | None = None,
+) -> DataFrame:
     """Add ``range_col``: the ordered range of each row inside its group.
 
     Range 0 holds the first values in the requested order; equal values
-    always share a range.  ``group_cols`` must not be empty.
+    always share a range.  ``group_cols`` must not be empty.  ``cuts`` takes
+    the place of the cut points of ``df`` itself.
     """
     group_cols = list(group_cols)
-    cuts, small = range_cuts(df, group_cols, order_col, ranges)
+    cuts = range_cuts(df, group_cols, order_col, ranges) if cuts is None else cuts
     x = F.col(order_col).cast("double")
     if descending:
         pos = F.size(F.filter(F.col("_cuts"), lambda c: c > x))
     else:
         pos = F.size(F.filter(F.col("_cuts"), lambda c: c < x))
-    joined = df.join(F.broadcast(cuts) if small else cuts, group_cols)
-    return joined.withColumn(range_col, pos.cast("int")).drop("_cuts"), small
+    joined = df.join(cuts, group_cols)
+    return joined.withColumn(range_col, pos.cast("int")).drop("_cuts")
 
 
 def running_totals(
@@ -90,7 +77,7 @@ def running_totals(
     if not group_cols:
         df = df.withColumn("_all", F.lit(0))
         group_cols = ["_all"]
-    ranged, small = assign_ranges(df, group_cols, order_col, ranges, descending)
+    ranged = assign_ranges(df, group_cols, order_col, ranges, descending)
     order = F.col(order_col).desc() if descending else F.col(order_col).asc()
     local_w = (Window.partitionBy(*group_cols, "_range").orderBy(order)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -109,7 +96,7 @@ def running_totals(
         *[F.sum(f"_rt_{v}").over(all_w).alias(f"total_{v}") for v in value_cols],
     )
     keys = [*group_cols, "_range"]
-    out = local.join(F.broadcast(offsets) if small else offsets, keys)
+    out = local.join(offsets, keys)
     return out.select(
         *columns,
         *[(F.col(f"_off_{v}") + F.col(f"_local_{v}")).alias(f"cum_{v}") for v in value_cols],

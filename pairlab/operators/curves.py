@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairlab.operators.cumulative import assign_ranges, running_totals
+from pairlab.operators.cumulative import assign_ranges, range_cuts, running_totals
 
 
 def _ratio(num, den):
@@ -101,9 +101,9 @@ def roc_area(df: DataFrame, group_cols: Sequence[str] = (), label: str = "label"
     """
     group_cols = list(group_cols)
     cum = cumulative_counts(df, group_cols, label, score)
-    fpr, tpr = F.col("cum_neg") / F.col("N"), F.col("cum_pos") / F.col("P")
-    prev_fpr = (F.col("cum_neg") - F.col("neg")) / F.col("N")
-    prev_tpr = (F.col("cum_pos") - F.col("pos")) / F.col("P")
+    fpr, tpr = F.try_divide("cum_neg", "N"), F.try_divide("cum_pos", "P")
+    prev_fpr = F.try_divide(F.col("cum_neg") - F.col("neg"), F.col("N"))
+    prev_tpr = F.try_divide(F.col("cum_pos") - F.col("pos"), F.col("P"))
     part = (fpr - prev_fpr) * (tpr + prev_tpr) / 2.0
     agg = cum.groupBy(*group_cols).agg(F.sum(part).alias("_area"), F.first("P").alias("P"),
                                        F.first("N").alias("N"))
@@ -129,8 +129,8 @@ def roc_auc_binned(df: DataFrame, group_cols: Sequence[str] = (), label: str = "
                    score: str = "score", bins: int = 1000) -> DataFrame:
     """(group..., auc) from scores grouped into at most ``bins`` ordered bins.
 
-    Bins are cut at approximate score quantiles, so each holds a similar
-    number of distinct scores.  The ROC is then traced through bin edges
+    Bins are cut at approximate quantiles of the rows' scores, so a score that
+    many rows share has a bin of its own.  The ROC is then traced through bin edges
     only: at most ``bins`` + 1 points per group.
     """
     group_cols = list(group_cols) or []
@@ -140,7 +140,8 @@ def roc_auc_binned(df: DataFrame, group_cols: Sequence[str] = (), label: str = "
         gcols = ["_all"]
     else:
         gcols = group_cols
-    ranged, _ = assign_ranges(counts, gcols, "score", bins, descending=True, range_col="bin")
+    rows = df.filter(F.col(score).isNotNull()).withColumn("_all", F.lit(0)).select(*gcols, F.col(score).alias("score"))
+    ranged = assign_ranges(counts, gcols, "score", bins, range_col="bin", cuts=range_cuts(rows, gcols, "score", bins))
     per_bin = ranged.groupBy(*gcols, "bin").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
     w = Window.partitionBy(*gcols).orderBy("bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     tot = Window.partitionBy(*gcols)

@@ -2,21 +2,15 @@
 
 The lexicon is reduced to one lemma per form (the smallest non-NULL lemma in
 code-point order; repeated rows and NULL lemmas ignored, forms matched
-exactly and case-sensitively).  A lexicon of bounded size is applied as a
-constant map inside a projection - no shuffle, no join.  A larger one is
-joined by token, and rows are reassembled in token order.
+exactly and case-sensitively).  It is joined by token - by broadcast where
+Spark finds it small enough - and rows are reassembled in token order.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lexicons up to this many forms are applied as an in-plan constant map.
-MAX_CONSTANT_LEXICON = 200000
-
 
 def lexicon_map(lexicon: DataFrame, form: str = "form", lemma: str = "lemma") -> DataFrame:
     """One row per form with its lemma."""
@@ -27,18 +21,11 @@ def lexicon_map(lexicon: DataFrame, form: str = "form", lemma: str = "lemma") ->
 def lemmatize(df: DataFrame, key: str, tokens: str, lexicon: DataFrame, output: str = "lemmas") -> DataFrame:
     """Add ``output``: each token replaced by its lemma, unknown tokens unchanged.
 
-    The result keeps the length and order of the tokens; NULL tokens give an
-    empty list.
+    ``key`` must be unique and never NULL.  The result keeps the length and
+    order of the tokens; NULL tokens give an empty list.
     """
-    forms = lexicon_map(lexicon)
-    rows = forms.limit(MAX_CONSTANT_LEXICON + 1).collect()
-    if len(rows) <= MAX_CONSTANT_LEXICON:
-        mapping = F.from_json(F.lit(json.dumps({r["form"]: r["lemma"] for r in rows})), "map<string,string>")
-        lemmas = F.transform(F.coalesce(F.col(tokens), F.array().cast("array<string>")),
-                             lambda t: F.coalesce(F.element_at(mapping, t), t))
-        return df.withColumn(output, lemmas)
     exploded = df.select(key, F.posexplode_outer(tokens).alias("_pos", "_tok"))
-    mapped = exploded.join(forms.withColumnRenamed("form", "_tok"), "_tok", "left")
+    mapped = exploded.join(lexicon_map(lexicon).withColumnRenamed("form", "_tok"), "_tok", "left")
     regrouped = mapped.groupBy(key).agg(F.array_sort(F.filter(
         F.collect_list(F.struct("_pos", F.coalesce("lemma", "_tok").alias("_lemma"))),
         lambda s: s["_pos"].isNotNull())).alias("_sorted"))

@@ -19,9 +19,6 @@ from pyspark.sql import functions as F
 
 from pairlab.functions.labels import NLI_CLASSES, decode_nli_label
 
-# Upper bound on groups whose summary rows are broadcast back to scored rows.
-MAX_BROADCAST_GROUPS = 20000
-
 
 def _safe_div(num, den):
     return F.when(den == 0, F.lit(0.0)).otherwise(num.cast("double") / den)
@@ -202,7 +199,6 @@ def score_histogram(df: DataFrame, group_cols: Sequence[str] = (), score: str =
 
     Bin ``b`` (1..bins) covers ``[lo, hi)``; the last bin also holds the
     maximum.  A constant score widens the range to ``min - 0.5 .. max + 0.5``.
-    The per-group range table is broadcast after checking its row count.
     """
     group_cols = list(group_cols)
     s = F.col(score)
@@ -216,13 +212,9 @@ def score_histogram(df: DataFrame, group_cols: Sequence[str] = (), score: str =
     lo0 = F.when(F.col("_mn") == F.col("_mx"), F.col("_mn") - 0.5).otherwise(F.col("_mn"))
     hi0 = F.when(F.col("_mn") == F.col("_mx"), F.col("_mx") + 0.5).otherwise(F.col("_mx"))
     rng = rng.select(*gcols, lo0.cast("double").alias("_lo0"), hi0.cast("double").alias("_hi0"))
-    rows = rng.limit(MAX_BROADCAST_GROUPS + 1).collect()
-    small = len(rows) <= MAX_BROADCAST_GROUPS
-    if small:
-        rng = df.sparkSession.createDataFrame(rows, schema=rng.schema) if rows else rng.limit(0)
     width = (F.col("_hi0") - F.col("_lo0")) / bins
     b = F.least(F.floor((s - F.col("_lo0")) / width).cast("int") + 1, F.lit(bins))
-    counts = (scored.join(F.broadcast(rng) if small else rng, gcols)
+    counts = (scored.join(rng, gcols)
               .groupBy(*gcols, b.alias("bin")).agg(F.count(F.lit(1)).alias("n")))
     grid = rng.select(*gcols, "_lo0", "_hi0", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     out = grid.join(counts, [*gcols, "bin"], "left")

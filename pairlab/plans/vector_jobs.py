@@ -99,7 +99,7 @@ def tfidf_vectors(spark: SparkSession, tables: str) -> DataFrame:
     vocab = _combined_vocabulary(df)
     weights = vc.idf_weights(vocab, df.count()).select("term", "idf")
     counts = vc.count_terms(df, "index", "filtered_ab", vocab)
-    return counts.join(F.broadcast(weights), "term").select(
+    return counts.join(weights, "term").select(
         "index", "term", (F.col("count") * F.col("idf")).alias("tfidf"))
 
 

@@ -10,7 +10,6 @@ time).
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -44,9 +43,7 @@ def job_dir(spark: SparkSession, name: str, fresh: bool = True) -> str:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, through Hadoop's file system API (any scheme)."""
-    if "://" not in path and not path.startswith("file:"):
-        return os.path.exists(path)
+    """Whether ``path`` exists, asked of the file system that Spark itself would use."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

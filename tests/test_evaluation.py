@@ -119,22 +119,22 @@ def test_hot_group_is_split_into_ranges(spark):
     df = spark.createDataFrame(data, "g string, x double, v long")
     from pairlab.operators.cumulative import assign_ranges
 
-    ranged, small = assign_ranges(df, ["g"], "x", 50)
+    ranged = assign_ranges(df, ["g"], "x", 50)
     sizes = [r["count"] for r in ranged.filter("g = 'hot'").groupBy("_range").count().collect()]
-    assert small and len(sizes) >= 40 and max(sizes) <= 3000 / 20
+    assert len(sizes) >= 40 and max(sizes) <= 3000 / 20
     out = {r.x: r.cum_v for r in running_totals(df, ["g"], "x", ["v"], ranges=50).filter("g = 'hot'").collect()}
     assert all(out[float(i)] == 3000 - i for i in range(3000))
 
 
-def test_paths_beyond_broadcast_bounds_give_same_results(spark, monkeypatch):
-    from pairlab.operators import cumulative, metrics
+def test_curve_area_is_null_without_one_of_the_classes(spark):
+    df = spark.createDataFrame([("a", 1, 0.5), ("a", 1, 0.7), ("b", 1, 0.9), ("b", 0, 0.1)], "g string, label int, score double")
+    assert {r.g: r.area for r in cv.roc_area(df, ["g"]).collect()} == {"a": None, "b": 1.0}
 
-    data = [(g, float(i % 17), i % 2) for g in ("a", "b", "c") for i in range(60)]
-    df = spark.createDataFrame(data, "g string, x double, v long")
-    counts = df.groupBy("g", "x").agg(F.sum("v").alias("v"))
-    small = sorted(running_totals(counts, ["g"], "x", ["v"], ranges=5).collect())
-    hist_small = sorted(metrics.score_histogram(df.withColumnRenamed("x", "score"), ["g"]).collect())
-    monkeypatch.setattr(cumulative, "MAX_BROADCAST_GROUPS", 1)
-    monkeypatch.setattr(metrics, "MAX_BROADCAST_GROUPS", 1)
-    assert sorted(running_totals(counts, ["g"], "x", ["v"], ranges=5).collect()) == small
-    assert sorted(metrics.score_histogram(df.withColumnRenamed("x", "score"), ["g"]).collect()) == hist_small
+
+def test_binned_auc_of_concentrated_scores(spark):
+    # Ten scores hold nearly all rows, among many scores that occur once.
+    many = spark.range(40_000).selectExpr("cast(id % 10 >= 5 as int) label", "(id % 10) / 10.0D + 0.05D score")
+    few = spark.range(4000).selectExpr("cast(id % 2 as int) label", "id / 4000.0D score")
+    df = many.union(few)
+    exact, binned = cv.roc_auc(df).first().auc, cv.roc_auc_binned(df).first().auc
+    assert abs(binned - exact) <= 0.01 * exact

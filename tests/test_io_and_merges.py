@@ -123,9 +123,15 @@ def test_shared_folder_falls_back_to_the_context_checkpoint_folder(spark):
     assert session.shared_dir(SessionWithoutSetting()) == expected
 
 
-def test_header_join_beyond_broadcast_bound(spark, monkeypatch):
-    lines = spark.createDataFrame(LINES + [("f2", 1, "a\tb"), ("f2", 2, "1\t2"), ("f2", 3, "3")],
-                                  "file string, line_no long, line string")
-    want = sorted(tsv.parse_landed_lines(lines, ["x", "y"]).rows.collect())
-    monkeypatch.setattr(tsv, "MAX_BROADCAST_FILES", 1)
-    assert sorted(tsv.parse_landed_lines(lines, ["x", "y"]).rows.collect()) == want
+def test_paths_without_scheme_are_looked_up_in_the_default_file_system(spark, tmp_path):
+    from pairlab import session
+
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    before = conf.get("fs.defaultFS")
+    (tmp_path / "current").mkdir()
+    conf.set("fs.viewfs.mounttable.shared.link./tables", f"file://{tmp_path}")
+    conf.set("fs.defaultFS", "viewfs://shared")
+    try:
+        assert session.path_exists(spark, "/tables/current") and not session.path_exists(spark, "/tables/other")
+    finally:
+        conf.set("fs.defaultFS", before)

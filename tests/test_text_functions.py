@@ -111,7 +111,7 @@ def test_keyed_unit_matches_md5_rule(spark):
     assert got == pytest.approx(want)
 
 
-def test_lemmatize_join_path_equals_constant_map_path(spark, monkeypatch):
+def test_lemmatize_keeps_order_and_unknown_tokens(spark):
     from pairlab.operators import lemmatize as lm
 
     # Made-up lexicon for the test: a repeated row, a capitalised variant, two lemmas and a NULL one.
@@ -119,11 +119,26 @@ def test_lemmatize_join_path_equals_constant_map_path(spark, monkeypatch):
                                      ("ran", None)], "form string, lemma string")
     rows = spark.createDataFrame([(1, ["is", "cats", "", "ran", "Is"]), (2, []), (3, None)],
                                  "k int, t array<string>")
-    by_map = {r.k: r.lemmas for r in lm.lemmatize(rows, "k", "t", lexicon).collect()}
-    monkeypatch.setattr(lm, "MAX_CONSTANT_LEXICON", 1)
-    by_join = {r.k: r.lemmas for r in lm.lemmatize(rows, "k", "t", lexicon).collect()}
-    assert by_map == {1: ["be", "cat", "", "ran", "BE"], 2: [], 3: []}
-    assert by_join == by_map
+    got = {r.k: r.lemmas for r in lm.lemmatize(rows, "k", "t", lexicon).collect()}
+    assert got == {1: ["be", "cat", "", "ran", "BE"], 2: [], 3: []}
+
+
+def test_binary_labels_need_decimal_numbers(spark):
+    flags = ["1", " 0 ", "1.0", "2", "-1e1", ".5", "1d", "1f", "NaN", "inf", "yes", "", None]
+    df = spark.createDataFrame(list(enumerate(flags)), "k int, f string")
+    got = [r.y for r in df.orderBy("k").select(lb.encode_binary_label("f").alias("y")).collect()]
+    assert got == [1.0, 0.0, 1.0, 2.0, -10.0, 0.5, None, None, None, None, None, None, 0.0]
+
+
+def test_long_blank_runs_are_tokenized_in_linear_time(spark):
+    import time
+
+    from pairlab.functions.text import clean_letters, tokenize
+
+    df = spark.createDataFrame([("字" * 100_000 + "a",)], "t string")
+    start = time.time()
+    assert df.select(tokenize(clean_letters("t"), drop_empty=True).alias("x")).first().x == ["a"]
+    assert time.time() - start < 5
 
 
 def test_select_model_prefers_named_model_on_ties(spark):
