@@ -81,14 +81,16 @@ def _shingle_set(texts: pd.Series) -> pd.Series:
 def _pairs(bands: DataFrame, draw: int, least: float) -> DataFrame:
     """Members of each band with its two pivots, where set sizes allow the similarity.
 
-    In the first draw a text has the same rank in all its bands, so that the many bands of one
-    large group mostly share their pivots and a member is compared with few of them.
+    The first draw is the cheap one that settles large groups: a text has the same rank in all its
+    bands, and of the pivots of all its bands it is compared with the first and the last only.
     """
     rank = F.xxhash64("id", "band", F.lit(draw)) if draw else F.xxhash64("id")
     member = F.struct(rank.alias("h"), "id", "n")
     pivots = bands.groupBy("band").agg(F.min(member).alias("p"), F.max(member).alias("q")).filter("p.id <> q.id")
-    pivots = pivots.select("band", F.explode(F.array("p", "q")).alias("p"))
-    return (bands.join(pivots, "band").filter(F.col("p.id") != F.col("id"))
+    met = bands.join(pivots, "band")
+    if not draw:
+        met = met.groupBy("id", "n").agg(F.min("p").alias("p"), F.max("q").alias("q"))
+    return (met.select("id", "n", F.explode(F.array("p", "q")).alias("p")).filter(F.col("p.id") != F.col("id"))
             .filter(F.least("n", "p.n") >= least * F.greatest("n", "p.n"))
             .select(F.greatest("id", "p.id").alias("a"), F.least("id", "p.id").alias("b")).distinct())
 
