@@ -8,38 +8,34 @@ from pyspark.sql import functions as F
 from pairlab.llm.common import saved
 
 
-def _to_least(links: DataFrame, larger: bool) -> DataFrame:
-    """Links from each node's neighbours to the least node around it.
-
-    With ``larger``, all of a node's larger neighbours are moved; else the node itself and its
-    smaller neighbours.  Both keep what is connected, and shorten the ways to the least node.
-    """
-    if larger:
-        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        moved = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    else:
-        least = links.groupBy("a").agg(F.min("b").alias("m"))
-        joined = links.join(least, "a")
-        moved = joined.select(F.col("b").alias("a"), F.col("m").alias("b")).union(least.select("a", F.col("m").alias("b")))
-    return moved.filter("a > b").distinct()
+def _moves(links: DataFrame, turn: int) -> DataFrame:
+    """For every linked node, the one of itself and its neighbours that comes first in a random order."""
+    both = links.union(links.select("b", "a")).toDF("node", "other")
+    order = lambda c: F.struct(F.xxhash64(c, F.lit(turn)).alias("h"), F.col(c).alias("to"))
+    first = both.groupBy("node").agg(F.min(order("other")).alias("first"))
+    return first.select("node", F.least("first", order("node"))["to"].alias("to"))
 
 
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its least node) for every linked node.
 
-    ``links`` has two columns of comparable keys.  Each step is a grouped minimum and a join, so a
-    node with many links is split over tasks, and is written out, so lineage stays short.  Steps
-    end when nothing moves; the links then form stars around the least nodes.
+    ``links`` has two columns of comparable keys; links of a node to itself count for nothing.
+    Each step merges every node into the first of its neighbours in a new random order, which
+    leaves three quarters of the nodes at most on average, so later steps work on ever smaller graphs.
+    Steps end when no link is left.  Each is written out, so lineage stays short.
     """
     a, b = links.columns
-    now = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).filter("a > b").distinct()
-    state = None
-    while True:
-        now = saved(_to_least(_to_least(now, True), False), "components")
-        new = now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if new == state:
-            break
-        state = new
-    return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-        now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+    now = saved(links.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).filter("a < b").distinct(), "joins")
+    steps = []
+    while not now.isEmpty():
+        moves = saved(_moves(now, len(steps)), "moves")
+        steps.append(moves)
+        merged = now.join(moves.toDF("a", "x"), "a").join(moves.toDF("b", "y"), "b").filter("x <> y")
+        now = saved(merged.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "joins")
+    if not steps:
+        return now.toDF("node", "component")
+    ends = steps.pop()
+    while steps:
+        ends = steps.pop().join(ends.toDF("to", "end"), "to", "left").select("node", F.coalesce("end", "to").alias("to"))
+    ends = saved(ends, "ends")
+    return ends.join(ends.groupBy("to").agg(F.min("node").alias("component")), "to").select("node", "component")

@@ -99,7 +99,13 @@ def _linked(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("s").alias("x")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("s").alias("y")), "b"))
     shared = F.size(F.array_intersect("x", "y"))
-    return both.filter(shared >= least * (F.size("x") + F.size("y") - shared)).select("a", "b")
+    return both.filter(shared >= least * (F.size("x") + F.size("y") - shared)).select(pairs.columns)
+
+
+def _renamed(groups: DataFrame, merged: DataFrame) -> DataFrame:
+    """``groups`` (``id``, ``component``) after some of its components were merged."""
+    return saved(groups.join(merged.toDF("component", "into"), "component", "left")
+                 .select("id", F.coalesce("into", "component").alias("component")), "groups")
 
 
 def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", least: float = 0.8) -> DataFrame:
@@ -121,23 +127,20 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     sets = saved(docs.select(F.col(key).alias("id"), utf8(text).alias("text")).join(near, "id", "left_semi")
                  .select("id", _shingle_set("text").alias("s")), "shingles")
     links = saved(_linked(_pairs(bands, 0, least), sets, least), "links")
+    groups = _renamed(near.select("id", F.col("id").alias("component")), components(links))
     draw = 0
     while True:
-        groups = components(links)
         draw += 1
         # Bands whose members are in different groups, without what is in one group already.
-        named = bands.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn(
-            "component", F.coalesce("component", "id"))
-        apart = named.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y")
-        pairs = _pairs(bands.join(apart.select("band"), "band"), draw, least)
-        owner = named.select("id", "component").distinct()
-        open_pairs = (pairs.join(owner.toDF("a", "ca"), "a").join(owner.toDF("b", "cb"), "b")
-                      .filter("ca <> cb").select("a", "b"))
-        more = saved(_linked(open_pairs, sets, least), "links")
+        apart = (bands.join(groups, "id").groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"))
+                 .filter("x <> y").select("band"))
+        open_pairs = (_pairs(bands.join(apart, "band"), draw, least)
+                      .join(groups.toDF("a", "ca"), "a").join(groups.toDF("b", "cb"), "b").filter("ca <> cb"))
+        more = saved(_linked(open_pairs, sets, least).select("ca", "cb").distinct(), "links")
         if more.isEmpty():
             break
-        links = groups.toDF("a", "b").filter("a <> b").union(more)
-    names = classes.select("same", "id").join(groups.withColumnRenamed("node", "id"), "id", "left").select(
+        groups = _renamed(groups, components(more))
+    names = classes.select("same", "id").join(groups, "id", "left").select(
         "same", F.coalesce("component", "id").alias("group_id"))
     return rows.select("key", "same").join(names, "same", "left").select(
         F.col("key").alias(key), F.when(F.col("key").isNotNull(), F.coalesce("group_id", "key")).alias("group_id"))

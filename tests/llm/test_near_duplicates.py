@@ -8,6 +8,7 @@ from conftest import table
 
 from pairlab.llm import jobs
 from pairlab.llm.common import shingle_hashes, words_of
+from pairlab.llm.components import components
 from pairlab.llm.near_duplicates import keep_one, near_duplicate_groups, signature
 
 
@@ -82,3 +83,10 @@ def test_signatures_estimate_probability_jaccard():
     want = sum(1 / np.maximum(w[:, 0] / p, w[:, 1] / q).sum() for p, q in both)
     same = np.mean(signature(x, wx, 4000) == signature(y, wy, 4000))
     assert abs(same - want) < 0.04
+
+
+def test_components_of_paths_stars_and_loops(spark):
+    links = [(i + 1, i) for i in range(40)] + [(500, i) for i in range(100, 130)] + [(900, 900), (901, 902), (902, 901)]
+    got = {r["node"]: r["component"] for r in components(spark.createDataFrame(links, "x long, y long")).collect()}
+    want = dict.fromkeys(range(41), 0) | dict.fromkeys([500, *range(100, 130)], 100) | dict.fromkeys([901, 902], 901)
+    assert got == want
