@@ -43,6 +43,7 @@ def evaluate(df: DataFrame, group_cols: Sequence[str] = (), kind: str = "binary"
         out["binary_metrics"] = mt.binary_metrics(labelled, group_cols, label, prediction)
         out["regression_metrics"] = mt.regression_metrics(labelled, group_cols, label, prediction)
         if has_score:
+            out["summary"] = mt.nine_metrics(labelled, group_cols, label, prediction, score).drop("metric_order")
             cum = cv.cumulative_counts(labelled, group_cols, label, score)
             out["roc_auc"] = cv.roc_auc(labelled, group_cols, label, score, cum=cum)
             out["roc_curve"] = cv.roc_curve(labelled, group_cols, label, score, cum=cum)

@@ -114,12 +114,14 @@ def regression_metrics(df: DataFrame, group_cols: Sequence[str] = (), label: str
                        prediction: str = "prediction") -> DataFrame:
     """mse, rmse, mae and r2 of the hard prediction against the label.
 
-    r2 is ``1 - SSE / SST`` and NULL when the label is constant in the group.
+    Rows without a prediction count for none of them.  r2 is ``1 - SSE / SST``
+    and NULL when the label is constant in the group.
     """
+    known = F.when(F.col(prediction).isNotNull(), F.col(label))
     err = F.col(label) - F.col(prediction)
     agg = df.groupBy(*group_cols).agg(
         F.avg(err * err).alias("mse"), F.avg(F.abs(err)).alias("mae"),
-        F.sum(err * err).alias("_sse"), (F.var_pop(F.col(label)) * F.count(F.lit(1))).alias("_sst"))
+        F.sum(err * err).alias("_sse"), (F.var_pop(known) * F.count(known)).alias("_sst"))
     r2 = F.when(F.col("_sst") == 0, F.lit(None).cast("double")).otherwise(1.0 - F.col("_sse") / F.col("_sst"))
     return agg.select(*group_cols, "mse", F.sqrt("mse").alias("rmse"), "mae", r2.alias("r2"))
 
@@ -230,7 +232,10 @@ SUMMARY_METRICS: tuple[str, ...] = ("MSE", "RMSE", "MAE", "R²", "AUC", "Accurac
 
 def nine_metrics(df: DataFrame, group_cols: Sequence[str] = (), label: str = "label",
                  prediction: str = "prediction", score: str = "score") -> DataFrame:
-    """One row per (group, metric) with ``value``: regression, AUC and weighted metrics."""
+    """One row per (group, metric) with ``value``: regression, AUC and weighted metrics.
+
+    AUC covers the rows with a score, the other eight the rows with a prediction.
+    """
     from pairlab.operators.curves import roc_auc
 
     out_cols = list(group_cols)
@@ -239,7 +244,7 @@ def nine_metrics(df: DataFrame, group_cols: Sequence[str] = (), label: str = "la
         df = df.withColumn("_all", F.lit(0))
     reg = regression_metrics(df, group_cols, label, prediction)
     auc = roc_auc(df, group_cols, label, score).select(*group_cols, "auc")
-    wm = weighted_metrics(df, group_cols, label, prediction)
+    wm = weighted_metrics(df.filter(F.col(prediction).isNotNull()), group_cols, label, prediction)
     joined = reg.join(auc, group_cols, "left").join(wm, group_cols, "left")
     pairs = [("MSE", "mse"), ("RMSE", "rmse"), ("MAE", "mae"), ("R²", "r2"), ("AUC", "auc"),
              ("Accuracy", "accuracy"), ("Precision", "weighted_precision"), ("Recall", "weighted_recall"),

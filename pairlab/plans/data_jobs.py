@@ -258,9 +258,9 @@ def export_duplicate_predictions(spark: SparkSession, tables: str, model: str =
     stored = load_table(spark, tables, "pair_scores").filter(F.col("model") == model)
     scores = current_scores(stored, task="duplicate", columns=["prediction", "probability"])
     pairs = current_question_pairs(spark, tables, ["question1", "question2"])
-    out = scores.join(pairs, "pair_id").select(
+    out = wr.stored(scores.join(pairs, "pair_id").select(
         F.col("pair_id").alias("id"), "question1", "question2", "prediction",
-        wr.array_json("probability").alias("probability"))
+        wr.array_json("probability").alias("probability")), job_dir(spark, "duplicate_predictions"))
     wr.write_csv(out, job_dir(spark, "duplicate_predictions_csv"))
     return out
 
@@ -282,10 +282,10 @@ def export_nli_predictions(spark: SparkSession, tables: str, model: str = "nli_f
     stored = load_table(spark, tables, "pair_scores").filter(F.col("model") == model)
     scores = current_scores(stored, task="nli3", columns=["prediction", "probability"])
     pairs = load_table(spark, tables, "nli_pairs").select("pair_id", "sentence1", "sentence2")
-    out = scores.join(pairs, "pair_id").select(
+    out = wr.stored(scores.join(pairs, "pair_id").select(
         F.col("pair_id").alias("index"), "sentence1", "sentence2", "prediction",
         wr.array_json("probability").alias("probability"),
-        lb.decode_nli_label("prediction").alias("predicted_label"))
+        lb.decode_nli_label("prediction").alias("predicted_label")), job_dir(spark, "nli_predictions"))
     wr.write_csv(out, job_dir(spark, "nli_predictions_csv"))
     return out
 
@@ -307,7 +307,8 @@ def write_metrics_csv(spark: SparkSession, tables: str, model: str = "dup_forest
     """Nine metrics of one duplicate model for train and test rows, written as one CSV."""
     scored = scored_duplicates(spark, tables, model=model)
     summary = mt.metrics_summary(scored, "split", [], split_names={"train": "Training", "test": "Test"})
-    out = summary.select(F.col("metric").alias("Metric"), "Training", "Test", "metric_order")
+    out = wr.stored(summary.select(F.col("metric").alias("Metric"), "Training", "Test", "metric_order"),
+                    job_dir(spark, "metrics"))
     wr.write_metrics(out, job_dir(spark, "metrics_csv"))
     return out.orderBy("metric_order").drop("metric_order")
 

@@ -134,7 +134,7 @@ def regression_error_metrics(spark: SparkSession, tables: str) -> DataFrame:
 REGRESSION_ERROR_METRICS_SQL = f"""
 WITH {q.SCORED_DUPLICATES},
 a AS (SELECT model, split, avg((label - prediction) ^ 2) AS mse, avg(abs(label - prediction)) AS mae,
-             sum((label - prediction) ^ 2) AS sse, var_pop(label) * count(*) AS sst
+             sum((label - prediction) ^ 2) AS sse, var_pop(label) FILTER (WHERE prediction IS NOT NULL) * count(prediction) AS sst
       FROM labelled GROUP BY model, split)
 SELECT model, split, mse, sqrt(mse) AS rmse, mae, CASE WHEN sst = 0 THEN NULL ELSE 1 - sse / sst END AS r2 FROM a
 """
@@ -318,7 +318,8 @@ def weighted_multiclass_metrics(spark: SparkSession, tables: str) -> DataFrame:
 
 def _sql_class_stats(group: str) -> str:
     return f"""
-conf AS (SELECT {group}, label, prediction, count(*) AS n FROM labelled GROUP BY ALL),
+conf AS (SELECT {group}, label, prediction, count(*) AS n FROM labelled
+         WHERE prediction IS NOT NULL GROUP BY ALL),
 st AS (SELECT {group}, cls, sum(support) AS support, sum(predicted) AS predicted, sum(tp) AS tp FROM (
          SELECT {group}, label AS cls, n AS support, 0 AS predicted, CASE WHEN label = prediction THEN n ELSE 0 END AS tp
          FROM conf
@@ -413,8 +414,8 @@ def _sql_nine_metrics(model_filter: str = "") -> str:
                              f"labelled AS (SELECT * FROM scored WHERE label IN (0.0, 1.0) {'AND ' + model_filter if model_filter else ''})")},
 reg AS (SELECT model, split, avg((label - prediction) ^ 2) AS mse, sqrt(avg((label - prediction) ^ 2)) AS rmse,
                avg(abs(label - prediction)) AS mae,
-               CASE WHEN var_pop(label) * count(*) = 0 THEN NULL
-                    ELSE 1 - sum((label - prediction) ^ 2) / (var_pop(label) * count(*)) END AS r2
+               CASE WHEN var_pop(label) FILTER (WHERE prediction IS NOT NULL) * count(prediction) = 0 THEN NULL
+                    ELSE 1 - sum((label - prediction) ^ 2) / (var_pop(label) FILTER (WHERE prediction IS NOT NULL) * count(prediction)) END AS r2
         FROM labelled GROUP BY model, split),
 pairs AS (SELECT p.model, p.split, sum(CASE WHEN p.score > n.score THEN 1.0 WHEN p.score = n.score THEN 0.5 ELSE 0.0 END)
                  / (count(*)) AS auc

@@ -42,6 +42,12 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     return path
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written as Parquet to a new ``path`` and read back, so that later uses don't compute it again."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Read side: an unquoted empty field is NULL, a quoted empty field the empty string.
 NULL_MARK = "\u0000"
 

@@ -138,3 +138,11 @@ def test_binned_auc_of_concentrated_scores(spark):
     df = many.union(few)
     exact, binned = cv.roc_auc(df).first().auc, cv.roc_auc_binned(df).first().auc
     assert abs(binned - exact) <= 0.01 * exact
+
+
+def test_rows_without_a_prediction_count_for_no_error_metric(spark):
+    rows = [(1.0, 1.0, 0.9), (0.0, 1.0, 0.6), (0.0, 0.0, 0.2), (1.0, None, 0.7)]
+    df = spark.createDataFrame(rows, "label double, prediction double, score double")
+    got = {r.metric: r.value for r in mt.nine_metrics(df).collect()}
+    assert got["MSE"] == pytest.approx(1 / 3) and got["Accuracy"] == pytest.approx(2 / 3)
+    assert got["R²"] == pytest.approx(1 - 1 / (2 / 3)) and got["AUC"] == 1.0
