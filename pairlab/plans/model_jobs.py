@@ -97,7 +97,7 @@ def duplicate_detection(spark: SparkSession, tables: str) -> DataFrame:
     tuned.grid.write.mode("errorifexists").parquet(f"{out_dir}/grid")
     scored.unpersist()
     test = load_table(spark, tables, "question_pairs_test").select("test_id", "question1", "question2")
-    preds = _score_duplicates(tuned.model, test, ["test_id", "question1", "question2"])
+    preds = wr.stored(_score_duplicates(tuned.model, test, ["test_id", "question1", "question2"]), f"{out_dir}/predictions")
     wr.write_csv(preds, f"{out_dir}/predictions_csv")
     return preds
 
@@ -156,39 +156,41 @@ def train_duplicate_logistic(spark: SparkSession, tables: str, reg: float = 0.01
 
 # --- three-way inference ---------------------------------------------------------------
 
-def _fit_nli3_candidates(spark: SparkSession, tables: str, seed: int = 42):
+def _fit_nli3_candidates(spark: SparkSession, tables: str, seed: int = 42, word_partitions: int = 1):
     train, held = nli3_rows(spark, tables, seed=seed)
-    features, assembled = md.fit_features(spark, train, nli3_features(seed=seed), ["pair_id", "label"])
+    features, assembled = md.fit_features(spark, train, nli3_features(seed=seed, word_partitions=word_partitions),
+                                         ["pair_id", "label"])
     softmax = md.logistic_multinomial().fit(assembled)
     forest = md.random_forest(seed=seed).fit(assembled)
     return train, held, features, {"nli_softmax": softmax, "nli_forest": forest}
 
 
-def nli_three_way(spark: SparkSession, tables: str) -> DataFrame:
+def nli_three_way(spark: SparkSession, tables: str, word_partitions: int = 1) -> DataFrame:
     """Train softmax and forest three-way classifiers, keep the better on held-out rows, predict the test pairs.
 
     Writes the candidates' held-out accuracies, the chosen model's weighted
     metrics, confusion matrix and class report, and a CSV of all test
-    predictions with class names.
+    predictions with class names.  ``word_partitions`` tasks train the word vectors.
     """
     out_dir = job_dir(spark, "nli_three_way")
-    _, held, features, candidates = _fit_nli3_candidates(spark, tables)
+    _, held, features, candidates = _fit_nli3_candidates(spark, tables, word_partitions=word_partitions)
     held_feat = features.transform(held).select("pair_id", "label", "features").persist(StorageLevel.MEMORY_AND_DISK)
-    scored = {name: m.transform(held_feat).select("pair_id", "label", "prediction") for name, m in candidates.items()}
-    accs = {name: md.accuracy(df) for name, df in scored.items()}
-    chosen = "nli_forest" if accs["nli_forest"] >= accs["nli_softmax"] else "nli_softmax"
-    spark.createDataFrame([(n, a, n == chosen) for n, a in accs.items()], "model string, accuracy double, chosen boolean") \
-        .write.mode("errorifexists").parquet(f"{out_dir}/selection")
-    best = scored[chosen]
+    softmax, forest = (m.transform(held_feat).select(F.lit(name).alias("model"), "pair_id", "label", "prediction")
+                       for name, m in candidates.items())
+    scored = wr.stored(softmax.union(forest), f"{out_dir}/held_out_predictions")
+    held_feat.unpersist()
+    selection = wr.stored(mt.select_model(scored, preferred="nli_forest").drop("rows"), f"{out_dir}/selection")
+    winner = selection.filter("chosen").first()
+    chosen = winner["model"] if winner else "nli_forest"
+    best = scored.filter(F.col("model") == chosen)
     mt.weighted_metrics(best).write.mode("errorifexists").parquet(f"{out_dir}/weighted_metrics")
     mt.confusion_matrix(best).write.mode("errorifexists").parquet(f"{out_dir}/confusion_matrix")
     mt.class_report(best).write.mode("errorifexists").parquet(f"{out_dir}/class_report")
-    held_feat.unpersist()
     model = PipelineModel(stages=[*features.stages, candidates[chosen]])
     test = load_table(spark, tables, "nli_pairs_test").select("index", "sentence1", "sentence2")
-    preds = model.transform(test).select(
+    preds = wr.stored(model.transform(test).select(
         "index", "sentence1", "sentence2", "prediction", lb.decode_nli_label("prediction").alias("predicted_label"),
-        vector_to_array("probability").alias("probability"))
+        vector_to_array("probability").alias("probability")), f"{out_dir}/predictions")
     wr.write_predictions(preds, f"{out_dir}/predictions_csv")
     return preds
 
@@ -224,12 +226,13 @@ def train_nli_forest(spark: SparkSession, tables: str) -> DataFrame:
 
 # --- binary inference ---------------------------------------------------------------------
 
-def fit_nli2_model(spark: SparkSession, tables: str, seed: int = 42, parallelism: int = 4) -> md.Tuned:
+def fit_nli2_model(spark: SparkSession, tables: str, seed: int = 42, parallelism: int = 4,
+                   word_partitions: int = 1) -> md.Tuned:
     """Fit the three-view features on all labelled rows and tune the forest by 5-fold AUC."""
     train = nli2_training_rows(spark, tables)
     rf = md.random_forest(seed=seed)
-    return md.fit_tuned(spark, train, nli2_features(seed=seed), rf, md.forest_grid(rf), FOREST_GRID_NAMES,
-                        key="index", folds=5, seed=seed, parallelism=parallelism)
+    return md.fit_tuned(spark, train, nli2_features(seed=seed, word_partitions=word_partitions), rf,
+                        md.forest_grid(rf), FOREST_GRID_NAMES, key="index", folds=5, seed=seed, parallelism=parallelism)
 
 
 def tune_nli_forest(spark: SparkSession, tables: str) -> DataFrame:
@@ -250,15 +253,16 @@ def _importances(spark: SparkSession, tuned: md.Tuned, k: int) -> DataFrame:
     return spark.createDataFrame(rows, "rank int, feature string, importance double")
 
 
-def nli_binary(spark: SparkSession, tables: str) -> DataFrame:
+def nli_binary(spark: SparkSession, tables: str, word_partitions: int = 1) -> DataFrame:
     """Tune the binary-inference forest, report on train and labelled test rows, predict every test pair.
 
     Writes the best parameters, the top 15 named importances, the nine-metric
     summary for train and labelled test rows (CSV), and the prediction
-    distribution and score histogram of the test rows.
+    distribution and score histogram of the test rows.  ``word_partitions``
+    tasks train the word vectors.
     """
     out_dir = job_dir(spark, "nli_binary")
-    tuned = fit_nli2_model(spark, tables)
+    tuned = fit_nli2_model(spark, tables, word_partitions=word_partitions)
     spark.createDataFrame([(k, float(v)) for k, v in tuned.best.items()], "param string, value double") \
         .write.mode("errorifexists").parquet(f"{out_dir}/best_params")
     _importances(spark, tuned, 15).write.mode("errorifexists").parquet(f"{out_dir}/top_features")
@@ -268,7 +272,7 @@ def nli_binary(spark: SparkSession, tables: str) -> DataFrame:
     both = train.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test")))
     scored = md.class_one_probability(tuned.model.transform(both).select("index", "split", "label", "prediction",
                                                                             "probability"))
-    scored = scored.withColumnRenamed("probability", "score").persist(StorageLevel.MEMORY_AND_DISK)
+    scored = wr.stored(scored.withColumnRenamed("probability", "score"), f"{out_dir}/scored")
     summary = mt.metrics_summary(scored.filter(F.col("label").isNotNull()), "split",
                                  split_names={"train": "Training", "test": "Test"})
     wr.write_metrics(summary.select(F.col("metric").alias("Metric"), "Training", "Test", "metric_order"),
@@ -276,9 +280,7 @@ def nli_binary(spark: SparkSession, tables: str) -> DataFrame:
     test_scored = scored.filter(F.col("split") == "test")
     mt.prediction_distribution(test_scored).write.mode("errorifexists").parquet(f"{out_dir}/prediction_distribution")
     mt.score_histogram(test_scored, [], "score").write.mode("errorifexists").parquet(f"{out_dir}/score_histogram")
-    scored.unpersist()
-    preds = md.class_one_probability(tuned.model.transform(test).select("index", "prediction", "probability"))
-    return preds
+    return test_scored.select("index", "prediction", F.col("score").alias("probability"))
 
 
 # --- feature matrix ----------------------------------------------------------------------------

@@ -39,8 +39,11 @@ def duplicate_features(buckets: int = 1000, center: bool = False, text_a: str =
 
 
 def nli3_features(seed: int = 42, buckets: int = 200, unigrams: int = 300, bigrams: int = 200, dim: int = 50,
-                  text_a: str = "sentence1", text_b: str = "sentence2") -> Pipeline:
-    """TF-IDF, vocabulary counts, bigram counts and word vectors per side plus seven scalars."""
+                  text_a: str = "sentence1", text_b: str = "sentence2", word_partitions: int = 1) -> Pipeline:
+    """TF-IDF, vocabulary counts, bigram counts and word vectors per side plus seven scalars.
+
+    ``word_partitions`` tasks train the word vectors; with more than one, runs differ slightly.
+    """
     stages = [PairTextFeatures(recipe="nli3", textA=text_a, textB=text_b)]
     for side in ("a", "b"):
         stages += [
@@ -48,7 +51,8 @@ def nli3_features(seed: int = 42, buckets: int = 200, unigrams: int = 300, bigra
             IDF(inputCol=f"tf_{side}", outputCol=f"tfidf_{side}", minDocFreq=2),
             TermVocabulary(inputCol=f"filtered_{side}", outputCol=f"cv_{side}", vocabSize=unigrams, minDF=2),
             TermVocabulary(inputCol=f"bigrams_{side}", outputCol=f"cv2_{side}", vocabSize=bigrams, minDF=2),
-            Word2Vec(inputCol=f"filtered_{side}", outputCol=f"w2v_{side}", vectorSize=dim, minCount=2, seed=seed),
+            Word2Vec(inputCol=f"filtered_{side}", outputCol=f"w2v_{side}", vectorSize=dim, minCount=2, seed=seed,
+                     numPartitions=word_partitions),
         ]
     vectors = ["tfidf_a", "tfidf_b", "cv_a", "cv_b", "cv2_a", "cv2_b", "w2v_a", "w2v_b"]
     stages += [VectorAssembler(inputCols=[*vectors, *NLI3_SCALAR_COLUMNS], outputCol="assembled"),
@@ -57,10 +61,11 @@ def nli3_features(seed: int = 42, buckets: int = 200, unigrams: int = 300, bigra
 
 
 def nli2_features(seed: int = 42, vocabulary: int = 262144, dim: int = 100, text_a: str = "sentence1",
-                  text_b: str = "sentence2") -> Pipeline:
+                  text_b: str = "sentence2", word_partitions: int = 1) -> Pipeline:
     """IDF-weighted counts and word vectors of three views (combined, A, B) plus seven scalars.
 
-    Rows with an invalid scalar are skipped by the assembler.
+    Rows with an invalid scalar are skipped by the assembler.  ``word_partitions`` tasks train
+    the word vectors; with more than one, runs differ slightly.
     """
     stages = [PairTextFeatures(recipe="nli2", textA=text_a, textB=text_b)]
     for view in ("ab", "a", "b"):
@@ -68,7 +73,7 @@ def nli2_features(seed: int = 42, vocabulary: int = 262144, dim: int = 100, text
                    IDF(inputCol=f"cv_{view}", outputCol=f"tfidf_{view}")]
     for view in ("ab", "a", "b"):
         stages.append(Word2Vec(inputCol=f"filtered_{view}", outputCol=f"w2v_{view}", vectorSize=dim, minCount=2,
-                               seed=seed))
+                               seed=seed, numPartitions=word_partitions))
     vectors = ["tfidf_ab", "tfidf_a", "tfidf_b", "w2v_ab", "w2v_a", "w2v_b"]
     stages.append(VectorAssembler(inputCols=[*vectors, *NLI2_SCALAR_COLUMNS], outputCol="features",
                                   handleInvalid="skip"))
