@@ -7,9 +7,9 @@ until none can be first any more.  Two signatures agree at a place with the prob
 of the shingle weights.
 
 Signatures are cut into bands, and classes that share a band are candidates.  A shared band
-never lists its pairs: its members are compared with two of them, the pivots.  A pair is linked if the exact Jaccard similarity of its shingle sets is high enough.  Bands
-whose members are still in different groups are drawn again with other pivots until a
-draw finds no further link.
+never lists its pairs: its members are compared with two of them, the pivots.  A pair is linked if the exact Jaccard similarity of its shingle
+sets is high enough.  Bands whose members are still in different groups are drawn again with other
+pivots, without those that have been compared, until a draw finds no further link.
 """
 
 from __future__ import annotations
@@ -78,23 +78,38 @@ def _shingle_set(texts: pd.Series) -> pd.Series:
     return pd.Series([np.unique(shingle_hashes(t).astype(np.uint32)).view(np.int32) for t in texts])
 
 
-def _pairs(bands: DataFrame, draw: int, least: float) -> DataFrame:
-    """Members of each band with its two pivots, where set sizes allow the similarity.
+def _first_pairs(bands: DataFrame, least: float) -> DataFrame:
+    """Pairs that settle large groups cheaply, where set sizes allow the similarity.
 
-    The first draw is the cheap one that settles large groups: a text has the same rank in all its
-    bands, and of the pivots of all its bands it is compared with the first and the last only.
+    A text has the same rank in all its bands, and of the pivots of all its bands it is compared
+    with the first and the last only.
     """
-    rank = F.xxhash64("id", "band", F.lit(draw)) if draw else F.xxhash64("id")
-    member = F.struct(rank.alias("h"), "id", "n")
+    member = F.struct(F.xxhash64("id").alias("h"), "id", "n")
     pivots = bands.groupBy("band").agg(F.min(member).alias("p"), F.max(member).alias("q")).filter("p.id <> q.id")
-    met = bands.join(pivots, "band")
-    if not draw:
-        met = met.groupBy("id", "n").agg(F.min("p").alias("p"), F.max("q").alias("q"))
+    met = bands.join(pivots, "band").groupBy("id", "n").agg(F.min("p").alias("p"), F.max("q").alias("q"))
     return (met.select("id", "n", F.explode(F.array("p", "q")).alias("p")).filter(F.col("p.id") != F.col("id"))
             .filter(F.least("n", "p.n") >= least * F.greatest("n", "p.n"))
             .select(F.greatest("id", "p.id").alias("a"), F.least("id", "p.id").alias("b")).distinct())
 
 
+def _drawn(bands: DataFrame, groups: DataFrame, draw: int) -> DataFrame:
+    """Members of the bands that hold several groups, each with its group and the band's two pivots."""
+    placed = bands.join(groups, "id")
+    member = F.struct(F.xxhash64("id", "band", F.lit(draw)).alias("h"), "id", "n", "component")
+    pivots = placed.groupBy("band").agg(
+        F.min(member).alias("p"), F.max(member).alias("q"), F.min("component").alias("x"), F.max("component").alias("y"))
+    return saved(placed.join(pivots.filter("x <> y").drop("x", "y"), "band"), "drawn")
+
+
+def _open_pairs(drawn: DataFrame, least: float) -> DataFrame:
+    """Members with pivots of other groups, as ``a``, ``b`` and their groups ``ca``, ``cb``."""
+    one, other = F.struct("id", "component"), F.struct("p.id", "p.component")
+    return (drawn.select("id", "n", "component", F.explode(F.array("p", "q")).alias("p"))
+            .filter((F.col("p.component") != F.col("component")) & (F.least("n", "p.n") >= least * F.greatest("n", "p.n")))
+            .select(F.greatest(one, other).alias("a"), F.least(one, other).alias("b")).distinct()
+            .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), F.col("a.component").alias("ca"), F.col("b.component").alias("cb")))
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("s").alias("x")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("s").alias("y")), "b"))
@@ -126,20 +141,18 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     near = bands.select("id").distinct()
     sets = saved(docs.select(F.col(key).alias("id"), utf8(text).alias("text")).join(near, "id", "left_semi")
                  .select("id", _shingle_set("text").alias("s")), "shingles")
-    links = saved(_linked(_pairs(bands, 0, least), sets, least), "links")
+    links = saved(_linked(_first_pairs(bands, least), sets, least), "links")
     groups = _renamed(near.select("id", F.col("id").alias("component")), components(links))
     draw = 0
     while True:
         draw += 1
-        # Bands whose members are in different groups, without what is in one group already.
-        apart = (bands.join(groups, "id").groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-                 .filter("x <> y").select("band"))
-        open_pairs = (_pairs(bands.join(apart, "band"), draw, least)
-                      .join(groups.toDF("a", "ca"), "a").join(groups.toDF("b", "cb"), "b").filter("ca <> cb"))
-        more = saved(_linked(open_pairs, sets, least).select("ca", "cb").distinct(), "links")
+        drawn = _drawn(bands, groups, draw)
+        more = saved(_linked(_open_pairs(drawn, least), sets, least).select("ca", "cb").distinct(), "links")
         if more.isEmpty():
             break
         groups = _renamed(groups, components(more))
+        # The pivots have met every member of their band, so they take no part in its later draws.
+        bands = drawn.filter("id <> p.id and id <> q.id").select("id", "n", "band")
     names = classes.select("same", "id").join(groups, "id", "left").select(
         "same", F.coalesce("component", "id").alias("group_id"))
     return rows.select("key", "same").join(names, "same", "left").select(
