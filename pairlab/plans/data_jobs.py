@@ -6,7 +6,6 @@ Jobs that write put their output under the session's shared folder (see
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +18,10 @@ from pairlab.operators.sampling import assign_folds, sample_fraction
 from pairlab.plans import sql_snippets as q
 from pairlab.plans.eval_jobs import WRITE_METRICS_CSV_SQL, scored_duplicates
 from pairlab.plans.views import current_question_pairs
-from pairlab.session import job_dir, path_exists
+from pairlab.session import job_dir, list_names, path_exists
 from pairlab.sources import tsv
 from pairlab.sources import writers as wr
+from pairlab.sources.deltas import DeltaTable, new_attempt
 from pairlab.sources.tables import PAIR_TABLE_KEYS, PAIR_TABLE_TEXTS, PAIR_TABLES, load_table
 
 QUESTION_PAIR_COLUMNS = ("pair_id", "qid1", "qid2", "question1", "question2", "is_duplicate",
@@ -174,77 +174,43 @@ def upsert_question_pairs(spark: SparkSession, tables: str) -> DataFrame:
 UPSERT_QUESTION_PAIRS_SQL = f"WITH {q.CURRENT_PAIRS} SELECT * FROM current_pairs"
 
 
-def _list_names(spark: SparkSession, folder: str) -> list[str]:
-    if not path_exists(spark, folder):
-        return []
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return [st.getPath().getName() for st in fs.listStatus(p)]
-
-
-def _touch(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(p, True).close()
+def days_table(spark: SparkSession, target: str, time_col: str = "ingested_at", keys=("pair_id",),
+               schema=None) -> DeltaTable:
+    """The table that :func:`load_by_day` fills; its ``read()`` merges all finished days."""
+    return DeltaTable(spark, target, tuple(keys), (time_col,), schema)
 
 
 def load_by_day(spark: SparkSession, source: DataFrame, target: str, time_col: str = "ingested_at",
-                keys=("pair_id",), stop_after: int | None = None) -> str | None:
-    """Load ``source`` into ``target`` one UTC day of ``time_col`` at a time, resumably.
-
-    Each day's rows are written as a new delta folder, then the day is
-    recorded as finished together with that folder; the merge by key
-    (greatest ``time_col`` wins) is applied when the recorded deltas are
-    compacted, which gives the same rows as merging day by day and keeps
-    each daily step a shuffle-free filtered copy.  A rerun skips finished
-    days and redoes an unfinished one in a fresh folder (a half-written
-    attempt is never recorded, so never read), so no day changes the result
-    twice.  ``stop_after`` stops after that many days, as an interruption
-    would.  Returns the compacted current table's path once every day is
-    finished, else None.
+                keys=("pair_id",), stop_after: int | None = None, compact_every: int = 90) -> str | None:
+    """Load ``source`` into ``target`` one day of ``time_col`` at a time, resumably.
+
+    One pass over the source sorts the rows of all unfinished days into one folder per day.  The days
+    are then committed in order, and each counts in the table from then on: after a stop,
+    ``days_table(spark, target).read()`` is the merge of the finished days (greatest ``time_col``
+    wins).  Every ``compact_every`` days and at the end the table is written anew with one row per key.
+    A rerun skips finished days, so no day changes the result twice.  Rows without a time form a
+    last day of their own.  ``stop_after`` stops after that many days, as an interruption would.
+    Returns the compacted table's path once every day is finished, else None.
     """
-    done_dir = f"{target}/_finished_days"
-    finished = {}
-    for n in _list_names(spark, done_dir):
-        if n.endswith(".done"):
-            day, attempt = n[: -len(".done")].split(".", 1)
-            finished[day] = f"{target}/deltas/day={day}/attempt={attempt}"
-    days = [r["day"] for r in source.select(F.to_date(time_col).alias("day")).distinct().orderBy("day").collect()]
-    processed = 0
-    time_type = source.schema[time_col].dataType
-    for day in days:
-        name = day.isoformat()
-        if name in finished:
-            continue
-        start = dt.datetime.combine(day, dt.time())
-        lo = F.lit(start.isoformat(sep=" ")).cast(time_type)
-        hi = F.lit((start + dt.timedelta(days=1)).isoformat(sep=" ")).cast(time_type)
-        attempt = "a" + uuid.uuid4().hex[:12]
-        path = f"{target}/deltas/day={name}/attempt={attempt}"
-        source.filter((F.col(time_col) >= lo) & (F.col(time_col) < hi)).write.mode("errorifexists").parquet(path)
-        _touch(spark, f"{done_dir}/{name}.{attempt}.done")
-        finished[name] = path
-        processed += 1
-        if stop_after is not None and processed >= stop_after and len(finished) < len(days):
+    table = days_table(spark, target, time_col, keys, source.schema)
+    day = F.coalesce(F.to_date(time_col).cast("string"), F.lit("none"))
+    attempt = new_attempt()
+    (source.withColumn("delta_part", day).filter(~F.col("delta_part").isin(sorted(table.parts())))
+     .repartitionByRange("delta_part", *keys).write.partitionBy("delta_part").parquet(table.delta_path(attempt)))
+    days = sorted(n.split("=", 1)[1] for n in list_names(spark, table.delta_path(attempt)) if n.startswith("delta_part="))
+    for done, name in enumerate(days, 1):
+        table.add(name, attempt)
+        if done == stop_after and done < len(days):
             return None
-    current = f"{target}/current/attempt=a{uuid.uuid4().hex[:12]}"
-    if finished:
-        deltas = spark.read.parquet(*finished.values())
-        latest_by_key(deltas, list(keys), [time_col]).write.mode("errorifexists").parquet(current)
-    else:
-        source.limit(0).write.mode("errorifexists").parquet(current)
-    return current
+        if done % compact_every == 0:
+            table.compact()
+    return table.compact()
 
 
 def incremental_question_pair_load(spark: SparkSession, tables: str) -> DataFrame:
     """Question pairs loaded day by day into the current-pairs table, resumable after a stop."""
     target = job_dir(spark, "question_pairs_by_day")
-    source = load_table(spark, tables, "question_pairs")
-    current = load_by_day(spark, source, target)
-    while current is None:
-        current = load_by_day(spark, source, target)
+    current = load_by_day(spark, load_table(spark, tables, "question_pairs"), target)
     return spark.read.parquet(current).select(*QUESTION_PAIR_COLUMNS)
 
 

@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from pairlab.operators.latest import latest_by_key, merge_latest
-from pairlab.plans.data_jobs import load_by_day, snapshot_paths, upsert
+from pairlab.plans.data_jobs import days_table, load_by_day, snapshot_paths, upsert
 from pairlab.sources import tsv
 from pairlab.sources import writers as wr
 
@@ -100,12 +100,17 @@ def test_daily_load_resumes_after_stops(spark):
     df = _deliveries(spark)
     full = sorted(latest_by_key(df, ["pair_id"], ["ingested_at"]).collect())
     target = os.path.join(tempfile.mkdtemp(), "by_day")
-    assert load_by_day(spark, df, target, stop_after=1) is None
-    assert load_by_day(spark, df, target, stop_after=1) is None
+    for day in (1, 2):  # after each stop, the table holds the finished days
+        assert load_by_day(spark, df, target, stop_after=1, compact_every=1) is None
+        so_far = df.filter(F.col("ingested_at") < dt.datetime(2026, 1, 1 + day))
+        assert sorted(days_table(spark, target).read().select(*df.columns).collect()) == sorted(
+            latest_by_key(so_far, ["pair_id"], ["ingested_at"]).collect())
     current = load_by_day(spark, df, target)
     assert sorted(spark.read.parquet(current).select(*df.columns).collect()) == full
     again = load_by_day(spark, df, target)
     assert sorted(spark.read.parquet(again).select(*df.columns).collect()) == full
+    empty = load_by_day(spark, df.limit(0), os.path.join(tempfile.mkdtemp(), "empty"))
+    assert spark.read.parquet(empty).columns == df.columns
 
 
 def test_shared_folder_falls_back_to_the_context_checkpoint_folder(spark):
