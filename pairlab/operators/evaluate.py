@@ -2,9 +2,10 @@
 
 :func:`evaluate` returns named DataFrames: with labels, metrics, the
 confusion matrix, curves and the score histogram; without labels, only the
-prediction distribution and score histogram.  :func:`long_report` stacks any
-such set into one long table ``(report, model, split, item, value)`` so a
-report can be stored or compared as a single DataFrame.
+prediction distribution, score histogram and a given forest's importances.
+:func:`long_report` stacks any such set into one long table ``(report, model,
+split, item, value)`` so a report can be stored or compared as a single
+DataFrame.
 """
 
 from __future__ import annotations
@@ -17,15 +18,18 @@ from pyspark.sql.types import NumericType
 
 from pairlab.operators import curves as cv
 from pairlab.operators import metrics as mt
+from pairlab.operators.importances import top_importances
 
 
 def evaluate(df: DataFrame, group_cols: Sequence[str] = (), kind: str = "binary", label: str = "label",
-             prediction: str = "prediction", score: str | None = "score") -> dict[str, DataFrame]:
+             prediction: str = "prediction", score: str | None = "score", forest=None,
+             features: Sequence[str] = ()) -> dict[str, DataFrame]:
     """Named evaluation tables of ``df`` per group.
 
     ``kind`` is ``"binary"`` (class 1 positive, with ranking curves on
     ``score``) or ``"multiclass"``.  Without a ``label`` column only the
-    unlabelled summaries are returned.
+    unlabelled summaries are returned, with the 15 greatest importances of
+    ``forest`` if one is given; ``features`` names its inputs in order.
     """
     group_cols = list(group_cols)
     out: dict[str, DataFrame] = {
@@ -34,6 +38,9 @@ def evaluate(df: DataFrame, group_cols: Sequence[str] = (), kind: str = "binary"
     if has_score:
         out["score_histogram"] = mt.score_histogram(df, group_cols, score)
     if label not in df.columns:
+        if forest is not None:
+            out["importances"] = df.sparkSession.createDataFrame(
+                top_importances(forest, list(features)), "rank int, feature string, importance double")
         return out
     labelled = df.filter(F.col(label).isNotNull())
     out["weighted_metrics"] = mt.weighted_metrics(labelled, group_cols, label, prediction)
@@ -59,7 +66,7 @@ def long_report(tables: Mapping[str, DataFrame], group_cols: Sequence[str] = ("m
     Numeric columns become values; other non-group columns, and numeric
     key-like columns (label, prediction, bin, threshold), name the item.
     """
-    keyish = {"label", "prediction", "bin", "threshold", "class_name", "metric", "cls"}
+    keyish = {"feature", "label", "prediction", "bin", "threshold", "class_name", "metric", "cls"}
     parts = []
     for name, df in tables.items():
         groups = [F.col(g).cast("string").alias(g) if g in df.columns else F.lit(None).cast("string").alias(g)

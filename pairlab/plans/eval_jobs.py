@@ -446,14 +446,16 @@ FROM long GROUP BY metric
 """
 
 
-def evaluation_report(spark: SparkSession, tables: str) -> DataFrame:
+def evaluation_report(spark: SparkSession, tables: str, forest=None, features=()) -> DataFrame:
     """The whole evaluation of the stored predictions as one long table.
 
     Labelled duplicate scores get binary metrics, the nine-metric summary,
     curves and the score histogram; labelled three-way predictions get
-    weighted metrics, the confusion matrix and the class report; every
-    model gets its prediction distribution.  Columns: report, model,
-    split, item, value.  The two scored projections are written once to
+    weighted metrics, the confusion matrix and the class report.  All
+    current scores, with or without a label, get what needs none: the
+    prediction distribution, the histogram of two-class scores and, if a
+    ``forest`` is given, its importances (``features`` names its inputs).
+    Columns: report, model, split, item, value.  The two scored projections are written once to
     the session's shared folder, so the many report parts read a narrow
     table instead of repeating the merges and the join.
     """
@@ -467,10 +469,13 @@ def evaluation_report(spark: SparkSession, tables: str) -> DataFrame:
         .parquet(f"{base}/nli3")
     dup = evaluate(spark.read.parquet(f"{base}/duplicate"), ["model", "split"], kind="binary")
     nli = evaluate(spark.read.parquet(f"{base}/nli3"), ["model", "split"], kind="multiclass")
-    dist = prediction_distribution(spark, tables)
+    stored = current_scores(load_table(spark, tables, "pair_scores"), columns=["prediction", "probability"])
+    score = F.when(F.size("probability") == 2, lb.class_probability("probability", 1))
+    unlabelled = evaluate(stored.select("model", "prediction", score.alias("score")), ["model"], forest=forest,
+                          features=features)
     return long_report({**{f"duplicate.{k}": v for k, v in dup.items()},
                         **{f"nli3.{k}": v for k, v in nli.items()},
-                        "all.prediction_distribution": dist})
+                        **{f"all.{k}": v for k, v in unlabelled.items()}})
 
 
 def hot_question_quality(spark: SparkSession, tables: str) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pairlab.functions import labels as lb
 from pairlab.operators import curves as cv
 from pairlab.operators import metrics as mt
+from pairlab.operators.importances import top_importances
 from pairlab.operators.sampling import keeps_everything, sample_capped, sample_fraction
 from pairlab.plans import models as md
 from pairlab.plans.pipelines import duplicate_features, feature_names, nli2_features, nli3_features
@@ -249,7 +250,7 @@ def top_feature_importances(spark: SparkSession, tables: str, k: int = 15) -> Da
 
 def _importances(spark: SparkSession, tuned: md.Tuned, k: int) -> DataFrame:
     names = feature_names(tuned.features)
-    rows = md.top_importances(tuned.model.stages[-1], names, k)
+    rows = top_importances(tuned.model.stages[-1], names, k)
     return spark.createDataFrame(rows, "rank int, feature string, importance double")
 
 

@@ -176,18 +176,6 @@ def class_one_probability(predictions: DataFrame, col: str = "probability") -> D
     return predictions.withColumn(col, vector_to_array(col)[1])
 
 
-def top_importances(model, names: list[str], k: int = 15) -> list[tuple[int, str, float]]:
-    """The ``k`` largest forest importances with names, zeros included: ties by name.
-
-    Importances are model state held on the driver, one value per feature.
-    """
-    imp = model.featureImportances
-    pairs = [(names[i] if i < len(names) else f"position_{i}", float(v))
-             for i, v in enumerate(imp.toArray().tolist())]
-    pairs.sort(key=lambda p: (-p[1], p[0]))
-    return [(r + 1, n, v) for r, (n, v) in enumerate(pairs[:k])]
-
-
 def accuracy(predictions: DataFrame) -> float:
     """Share of rows whose prediction equals the label (0.0 on no rows)."""
     row = predictions.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("a")).first()

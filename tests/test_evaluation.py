@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pairlab.operators import curves as cv
 from pairlab.operators import metrics as mt
 from pairlab.operators.cumulative import running_totals
+from pairlab.plans import eval_jobs as ej
 
 # (label, score) pairs worked by hand; prediction is 1 above 0.5.
 WORKED = [(1.0, 0.9), (0.0, 0.8), (1.0, 0.8), (1.0, 0.4), (0.0, 0.3), (0.0, 0.1)]
@@ -146,3 +147,18 @@ def test_rows_without_a_prediction_count_for_no_error_metric(spark):
     got = {r.metric: r.value for r in mt.nine_metrics(df).collect()}
     assert got["MSE"] == pytest.approx(1 / 3) and got["Accuracy"] == pytest.approx(2 / 3)
     assert got["R²"] == pytest.approx(1 - 1 / (2 / 3)) and got["AUC"] == 1.0
+
+
+def test_report_of_unlabelled_scores_holds_distribution_histogram_and_importances(spark, sf0001):
+    from pyspark.ml.classification import RandomForestClassifier
+    from pyspark.ml.feature import VectorAssembler
+
+    rows = spark.createDataFrame([(float(i % 2), float(i % 2), float(i % 3)) for i in range(60)], "label double, a double, b double")
+    inputs = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows)
+    forest = RandomForestClassifier(numTrees=5, maxDepth=2, seed=1).fit(inputs)
+    report = ej.evaluation_report(spark, sf0001, forest, ["a", "b"]).filter("report like 'all.%'").collect()
+    assert {r.report for r in report} == {"all.prediction_distribution", "all.score_histogram", "all.importances"}
+    share = {r.item: r.value for r in report if r.report == "all.importances" and r.item.endswith("importance")}
+    assert share["feature=a:importance"] > share["feature=b:importance"]
+    predicted = sum(r.value for r in report if r.report == "all.prediction_distribution")
+    assert predicted == sum(r.n for r in ej.prediction_distribution(spark, sf0001).collect())
