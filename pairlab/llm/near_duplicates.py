@@ -10,14 +10,20 @@ Signatures are cut into bands, and classes that share a band are candidates.  A
 never lists its pairs: its members are compared with two of them, the pivots.  A pair is linked if the exact Jaccard similarity of its shingle
 sets is high enough.  Bands whose members are still in different groups are drawn again with other
 pivots, without those that have been compared, until a draw finds no further link.
+
+What then still shares a band across groups is settled exactly.  Similar sets must share one of
+their rarest shingles, so only texts that do are compared; a template that many texts share is
+common, and brings none of them together.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +32,8 @@ from pairlab.llm.common import free_name, mixed, saved, shingle_hashes, utf8, wo
 from pairlab.llm.components import components
 
 BANDS, ROWS = 24, 5
+# Shingles are counted by remainder, so that the counts fit in memory at every size of the table.
+REMAINDERS = 1 << 20
 
 
 def signature(shingles: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
@@ -110,6 +118,82 @@ def _open_pairs(drawn: DataFrame, least: float) -> DataFrame:
             .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), F.col("a.component").alias("ca"), F.col("b.component").alias("cb")))
 
 
+def _unsettled(drawn: DataFrame) -> DataFrame:
+    """Members, with their groups, that share a band with another group and were not its pivots."""
+    rest = drawn.filter("id <> p.id and id <> q.id")
+    several = rest.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y")
+    return rest.join(several.select("band"), "band").select("id", "component").distinct()
+
+
+def _shingle_counts(sets: DataFrame) -> np.ndarray:
+    """How often the shingles of each remainder occur in the sets ``s``."""
+    def count(batches):
+        seen = np.zeros(REMAINDERS, np.int64)
+        for batch in batches:
+            found = batch.column(0).flatten().to_numpy(zero_copy_only=False).view(np.uint32)
+            seen += np.bincount(found % REMAINDERS, minlength=REMAINDERS)
+        at = np.flatnonzero(seen)
+        yield pa.record_batch([pa.array(at, pa.int64()), pa.array(seen[at], pa.int64())], ["at", "c"])
+
+    counted = sets.select("s").mapInArrow(count, "at long, c long").groupBy("at").agg(F.sum("c").alias("c")).toArrow()
+    counts = np.zeros(REMAINDERS, np.uint64)
+    counts[counted["at"].to_numpy()] = np.minimum(counted["c"].to_numpy(), (1 << 32) - 1)
+    return counts
+
+
+def _rarest(sets: DataFrame, least: float) -> DataFrame:
+    """The rarest shingles of each set, one per row.
+
+    All sets are put in one order, rare shingles first.  ``rest`` is the number of shingles from
+    this one on.  The first shingle that two similar sets share leaves enough of both to share, so
+    it is among these in both, and in the smaller set it is ``early``.
+    """
+    counts = _shingle_counts(sets)
+    early = 2 * least / (1 + least)
+
+    def rarest(batches):
+        for batch in batches:
+            s = batch.column("s")
+            data, sizes = s.flatten().to_numpy(zero_copy_only=False).view(np.uint32), s.value_lengths().to_numpy()
+            found, rest, stop = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], 0
+            for n in sizes:
+                one = data[stop:stop + n].astype(np.uint64)
+                stop += n
+                order = np.sort((counts[one % np.uint64(REMAINDERS)] << np.uint64(32)) | one)
+                found.append(order[:n - math.ceil(least * n - 1e-6) + 1])
+                rest.append(n - np.arange(len(found[-1])))
+            owner = pa.array(np.repeat(np.arange(len(sizes)), [len(f) for f in found[1:]]), pa.int64())
+            left, n = np.concatenate(rest), sizes[owner.to_numpy()]
+            yield pa.record_batch(
+                [batch.column("id").take(owner), batch.column("component").take(owner), pa.array(n, pa.int32()),
+                 pa.array(np.concatenate(found).astype(np.uint32).view(np.int32)), pa.array(left, pa.int32()),
+                 pa.array(left >= early * n - 1e-6)], ["id", "component", "n", "shingle", "rest", "early"])
+
+    kind = sets.schema["id"].dataType.simpleString()
+    return sets.select("id", "component", "s").mapInArrow(
+        rarest, f"id {kind}, component {kind}, n int, shingle int, rest int, early boolean")
+
+
+def _rare_pairs(members: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """All pairs of ``members`` of different groups that can be similar enough, by a shared rare shingle.
+
+    Members of the group that is most frequent at a shingle are joined only with those of others.
+    """
+    rare = saved(_rarest(saved(sets.join(members, "id"), "unsettled"), least), "rare")
+    by_group = rare.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("c"), F.max("early").alias("early"))
+    met = (by_group.groupBy("shingle").agg(F.max(F.struct("c", "component")).alias("most"), F.count(F.lit(1)).alias("groups"),
+                                           F.max("early").alias("any")).filter("groups > 1 and any"))
+    rare = saved(rare.join(met.select("shingle", F.col("most.component").alias("most")), "shingle")
+                 .withColumn("other", F.col("component") != F.col("most")).drop("most"), "met")
+    small = rare.filter("early").select("shingle", *[F.col(c).alias(f"{c}_") for c in ("id", "component", "n", "rest", "other")])
+    both = small.filter("other_").join(rare, "shingle").union(small.filter("not other_").join(rare.filter("other"), "shingle"))
+    enough = (1 + least) * F.least("rest", "rest_") + 1e-6 >= least * (F.col("n") + F.col("n_"))
+    one, two = F.struct("id", "component"), F.struct(F.col("id_").alias("id"), F.col("component_").alias("component"))
+    return (both.filter((F.col("component") != F.col("component_")) & (F.col("n_") <= F.col("n")) & enough)
+            .select(F.greatest(one, two).alias("a"), F.least(one, two).alias("b")).distinct()
+            .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), F.col("a.component").alias("ca"), F.col("b.component").alias("cb")))
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("s").alias("x")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("s").alias("y")), "b"))
@@ -153,6 +237,8 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
         groups = _renamed(groups, components(more))
         # The pivots have met every member of their band, so they take no part in its later draws.
         bands = drawn.filter("id <> p.id and id <> q.id").select("id", "n", "band")
+    last = _linked(_rare_pairs(_unsettled(drawn), sets, least), sets, least).select("ca", "cb").distinct()
+    groups = _renamed(groups, components(last))
     names = classes.select("same", "id").join(groups, "id", "left").select(
         "same", F.coalesce("component", "id").alias("group_id"))
     return rows.select("key", "same").join(names, "same", "left").select(

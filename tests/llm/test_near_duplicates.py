@@ -69,6 +69,19 @@ def test_chains_hot_groups_and_odd_rows(make_docs):
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_pairs_within_a_family_of_one_template(make_docs):
+    r = random.Random(5)
+    words = lambda n: ["".join(r.choice("abcdefgh") for _ in range(7)) for _ in range(n)]
+    template, rows = words(170), []
+    for i in range(0, 600, 2):  # 0.75 alike through the template; every tenth text has a partner, 0.82 alike
+        own = words(28)
+        rows.append((i, " ".join(template + own)))
+        rows.append((i + 1, " ".join(template + (own[:9] + words(19) if i % 20 == 0 else words(28)))))
+    want = brute_groups(rows)
+    assert len(set(want.values())) == 570
+    assert {x["doc_id"]: x["group_id"] for x in near_duplicate_groups(make_docs(rows)).collect()} == want
+
+
 def test_signatures_estimate_probability_jaccard():
     a = np.unique(shingle_hashes(" ".join(f"w{i}" for i in range(300)).encode()))
     x, y = a[:240], a[60:]
