@@ -5,7 +5,8 @@ text exactly.  The index holds, for each template, the two words of its key phra
 rarest over all documents, with their places in the template.  A document's own rare licence
 words are looked up there; the starts that they imply are intersected, and only at those starts
 are the key phrase and the share of agreeing words checked.  Every place of a key phrase holds
-its rarest words at their places, so none is missed.
+its rarest words at their places, so none is missed.  The key phrase alone gives the label; the
+words around it differ between notices, and their agreement only sets the score.
 """
 
 from __future__ import annotations
@@ -39,7 +40,10 @@ NOTICES = (
     ("cc-by-sa", "cc by sa", "licensed under cc by sa"),
     ("cc-by-nd", "cc by nd", "licensed under cc by nd"),
     ("cc0", "cc0 1 0 universal", "licensed under cc0 1 0 universal"),
-    ("mpl-2.0", "mozilla public license", "subject to the terms of the mozilla public license v 2 0"),
+    ("mpl", "mozilla public license", "subject to the terms of the mozilla public license"),
+    ("mpl-2.0", "mozilla public license v 2 0", "subject to the terms of the mozilla public license v 2 0"),
+    ("mpl-2.0", "mozilla public license 2 0", "subject to the terms of the mozilla public license 2 0"),
+    ("mpl-2.0", "mozilla public license version 2 0", "subject to the terms of the mozilla public license version 2 0"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software",
      "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
      "documentation files the software to deal in the software without restriction"),
@@ -90,13 +94,13 @@ def word_rarity(docs: DataFrame, text: str, vocabulary: frozenset[bytes]) -> dic
     return {w: math.log((rows + 1) / (seen.get(w, 0) + 1)) for w in vocabulary}
 
 
-def scan_licenses(docs: DataFrame, text: str = "text", key: str = "doc_id", least: float = 0.7) -> DataFrame:
+def scan_licenses(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Licences named in each row's whole text.
 
     Returns ``key``, ``n_words``, ``places`` (starts, in words from 0, of every base phrase, in
-    order), ``base_labels`` and ``labels`` (distinct, sorted; the latter with those of notices of
-    which at least ``least`` of the words agree) and ``score`` (the best agreement, 0 if nothing
-    is found).  NULL and empty texts have no words; repeated rows each give a row; an empty table
+    order), ``base_labels`` and ``labels`` (distinct, sorted; the latter with those of notices whose
+    key phrase stands in the text) and ``score`` (the best agreement of a notice's words, 0 if
+    nothing is found).  NULL and empty texts have no words; repeated rows each give a row; an empty table
     gives none.
     """
     known = templates()
@@ -132,8 +136,6 @@ def scan_licenses(docs: DataFrame, text: str = "text", key: str = "doc_id", leas
                         if t.base:
                             places.append(s)
                             base.add(t.label)
-                        elif same < least * len(t.words):
-                            continue
                         labels.add(t.label)
                         score = max(score, same / len(t.words))
                 out.append((row, len(words), sorted(places), sorted(base), sorted(labels), score))

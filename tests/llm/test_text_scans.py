@@ -58,6 +58,15 @@ def test_licences_in_odd_texts(make_docs):
     assert licenses.scan_licenses(docs).count() == 6 and licenses.scan_licenses(docs.limit(0)).count() == 0
 
 
+def test_licences_in_other_wordings(make_docs):
+    texts = {"licensed under the GNU Lesser General Public License": ["lgpl"], "CC0 1.0 Universal": ["cc0"],
+             "released under the Mozilla Public License 2.0": ["mpl", "mpl-2.0"], "Mozilla Public License 1.1": ["mpl"],
+             "under the CC BY-SA 4.0": ["cc-by", "cc-by-sa"], "lesser general public": []}
+    got = {r["doc_id"]: r for r in licenses.scan_licenses(make_docs(list(enumerate(texts)))).collect()}
+    assert [got[i]["labels"] for i in range(len(texts))] == list(texts.values())
+    assert 0.5 < got[0]["score"] < 1 and got[5]["score"] == 0
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_token_counts_match_the_tokenizer(spark, folder, request, tokenizer_json):
     from tokenizers import Tokenizer
