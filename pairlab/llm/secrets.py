@@ -29,8 +29,10 @@ PATTERNS = (
 KINDS = (*(p[0] for p in PATTERNS), "random")
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/=_-"
 _CHAR = r"[A-Za-z0-9+/=_-]"
-# Long strings with a digit, from their first character on.
-CANDIDATE = rf"(?<!{_CHAR})(?=[A-Za-z+/=_-]*+[0-9]){_CHAR}{{20,}}"
+# Long strings, from their first character on.
+CANDIDATE = rf"(?<!{_CHAR}){_CHAR}{{12,}}"
+# Ruled lines and other repeated signs have fewer different characters than a random string.
+LEAST_DIFFERENT = 5
 _SPANS = "array<struct<start: int, kind: int, stop: int>>"
 
 
@@ -90,15 +92,20 @@ def fit_markov(docs: DataFrame, text: str = "text", sample_rows: int = 4000) ->
     return [round(r - o, 2) for r, o in zip(logs(1), logs(0))]
 
 
-def _ratio(string: Column, table: Column) -> Column:
-    """Mean log-likelihood ratio of a string's character pairs."""
-    def at(i: Column) -> Column:
-        return F.instr(F.lit(ALPHABET), F.substring(string, i, F.lit(1)))
+def _ratio(characters: Column, table: Column) -> Column:
+    """Mean log-likelihood ratio of the pairs of neighbouring characters."""
+    def add(state: Column, character: Column) -> Column:
+        at = F.instr(F.lit(ALPHABET), character)
+        pair = F.element_at(table, ((state["last"] - 1) * len(ALPHABET) + at).cast("int"))
+        return F.struct(at.alias("last"), F.when(state["last"] > 0, state["total"] + pair).otherwise(0.0).alias("total"))
 
-    last = F.length(string) - 1
-    total = F.aggregate(F.sequence(F.lit(1), last), F.lit(0.0), lambda s, i: s + F.element_at(
-        table, ((at(i) - 1) * len(ALPHABET) + at(i + 1)).cast("int")))
-    return total / last
+    start = F.struct(F.lit(0).alias("last"), F.lit(0.0).alias("total"))
+    return F.aggregate(characters, start, add, lambda s: s["total"]) / (F.size(characters) - 1)
+
+
+def _is_random(string: Column, table: Column, margin: float) -> Column:
+    characters = F.split(string, "")
+    return (_ratio(characters, table) > margin) & (F.size(F.array_distinct(characters)) >= LEAST_DIFFERENT)
 
 
 def find_secrets(docs: DataFrame, text: str = "text", ratios: list[float] | None = None, margin: float = 0.5) -> DataFrame:
@@ -115,7 +122,7 @@ def find_secrets(docs: DataFrame, text: str = "text", ratios: list[float] | None
     found = docs.withColumn(fixed, F.concat(*[
         _matches(whole, p, k, group, least) for k, (_, p, group, least) in enumerate(PATTERNS)]))
     found = found.withColumn(random, _matches(whole, CANDIDATE, len(PATTERNS),
-                                              keep=lambda s: _ratio(s, table) > margin))
+                                              keep=lambda s: _is_random(s, table, margin)))
     extra = F.filter(F.col(random), lambda r: ~F.exists(
         F.col(fixed), lambda f: (f["start"] < r["stop"]) & (r["start"] < f["stop"])))
     return found.withColumn(out, F.array_sort(F.concat(F.col(fixed), extra))).drop(fixed, random)

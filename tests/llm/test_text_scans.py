@@ -143,6 +143,16 @@ def test_secrets_in_odd_texts(spark, make_docs, sf001):
     assert got[8]["s"].startswith("random:100005:") and got[9]["s"] == "" and got[9]["t"] == texts[9]
 
 
+def test_short_keys_and_keys_without_digits(spark, make_docs, sf001):
+    # All keys here are made up for the test.
+    keys = ["q7Xz9LmP2vKt", "Zk4WqT8xJb2RvN6", "hQzXvKpWjRtBgNcYwFmD", "XqKzJvWpGtRb"]
+    plain = ["=" * 40, "-" * 12, "-=" * 20, "x" * 100_000, "internationalisation", "well-understood"]
+    docs = make_docs([(i, f"see {s} there") for i, s in enumerate(keys + plain)])
+    found = secrets.find_secrets(docs, ratios=secrets.fit_markov(load_table(spark, sf001, "documents")))
+    got = {r["doc_id"]: r["s"] for r in found.select("doc_id", secrets.written(found["secrets"]).alias("s")).collect()}
+    assert [got[i] for i in range(len(got))] == [f"random:4:{4 + len(k)}" for k in keys] + [""] * len(plain)
+
+
 def overlap(text, items):
     w, hit, found = words(text), set(), set()
     for name, passage in items:
