@@ -6,12 +6,15 @@ where named, ``benchmark``, ``embeddings`` and ``labels``, and returns a DataFra
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairlab.llm import contamination, licenses, mixing, neighbours, quality, repeats, secrets, tokens, toxicity
+from pairlab.llm import (
+    clusters, contamination, licenses, line_rules, mixing, neighbours, quality, repeats, secrets, tokens, toxicity,
+)
 from pairlab.llm.common import saved, utf8
 from pairlab.llm.learning import key_remainder
 from pairlab.llm.near_duplicates import near_duplicate_groups
@@ -104,3 +107,18 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """The ten nearest other vectors of every hundredth one."""
     vectors = load_table(spark, tables, "embeddings")
     return neighbours.nearest(vectors, F.col("vec_id") % 100 == 0)
+
+
+def centroid_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """The cluster of each vector among 16, its squared distance, and how close clusters are on the whole."""
+    assigned, centroids = clusters.cluster_vectors(load_table(spark, tables, "embeddings"))
+    names = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids.tolist()]
+    name = F.element_at(F.array(*map(F.lit, names)) if names else F.array(F.lit("")), F.col("cluster") + 1)
+    return clusters.with_inertia(assigned).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", name.alias("centroid_sha256"))
+
+
+def quality_rules(spark: SparkSession, tables: str) -> DataFrame:
+    """Word, sign and repetition counts of each document, and whether the quality rules keep it."""
+    judged = line_rules.judge(load_table(spark, tables, "documents"))
+    return judged.select("doc_id", *line_rules.COUNTS, "base_failed", "kept", "n_removed")
