@@ -80,10 +80,10 @@ def fill_empty_text(text, sentinel: str, cleaner=clean_letters) -> Column:
     return F.when(c.isNull() | (F.length(c) == 0), F.lit(sentinel)).otherwise(cleaner(c))
 
 
-def clean_punctuation(text) -> Column:
-    """NULL to ``''``, lower case, ASCII punctuation to spaces, collapse, trim."""
+def clean_punctuation(text, keep: str = "") -> Column:
+    """NULL to ``''``, lower case, ASCII punctuation but ``keep`` to spaces, collapse, trim."""
     c = F.lower(F.coalesce(as_col(text), F.lit("")))
-    c = F.regexp_replace(c, ASCII_PUNCTUATION, " ")
+    c = F.regexp_replace(c, f"[{ASCII_PUNCTUATION}&&[^{keep}]]" if keep else ASCII_PUNCTUATION, " ")
     c = F.regexp_replace(c, WHITE_SPACE_RUN, " ")
     return F.trim(c)
 

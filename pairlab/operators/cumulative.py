@@ -64,9 +64,12 @@ def running_totals(
     value_cols: Sequence[str],
     descending: bool = True,
     ranges: int = 200,
+    following: bool = False,
 ) -> DataFrame:
     """Add ``cum_<v>`` (inclusive running sum in order) and ``total_<v>`` per group.
 
+    With ``following``, also ``next_<v>``: the value of the next row of the group, NULL at its last.
+
     ``df`` must hold at most one row per (group, ``order_col``) - typically
     an aggregate such as counts per distinct score - and no NULL order
     values.
@@ -81,11 +84,15 @@ def running_totals(
     order = F.col(order_col).desc() if descending else F.col(order_col).asc()
     local_w = (Window.partitionBy(*group_cols, "_range").orderBy(order)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    next_w = Window.partitionBy(*group_cols, "_range").orderBy(order)
     local = ranged.select(
-        "*", *[F.sum(v).over(local_w).alias(f"_local_{v}") for v in value_cols]
+        "*", *[F.sum(v).over(local_w).alias(f"_local_{v}") for v in value_cols],
+        *[F.lead(v).over(next_w).alias(f"_next_{v}") for v in value_cols if following]
     )
+    first = F.max_by if descending else F.min_by
     range_tot = ranged.groupBy(*group_cols, "_range").agg(
-        *[F.sum(v).alias(f"_rt_{v}") for v in value_cols]
+        *[F.sum(v).alias(f"_rt_{v}") for v in value_cols],
+        *[first(v, order_col).alias(f"_first_{v}") for v in value_cols if following]
     )
     before_w = (Window.partitionBy(*group_cols).orderBy("_range")
                 .rowsBetween(Window.unboundedPreceding, -1))
@@ -94,6 +101,9 @@ def running_totals(
         *group_cols, "_range",
         *[F.coalesce(F.sum(f"_rt_{v}").over(before_w), F.lit(0)).alias(f"_off_{v}") for v in value_cols],
         *[F.sum(f"_rt_{v}").over(all_w).alias(f"total_{v}") for v in value_cols],
+        # Behind the last row of a range stands the first row of the next range that has any.
+        *[F.lead(f"_first_{v}").over(Window.partitionBy(*group_cols).orderBy("_range")).alias(f"_then_{v}")
+          for v in value_cols if following],
     )
     keys = [*group_cols, "_range"]
     out = local.join(offsets, keys)
@@ -101,4 +111,5 @@ def running_totals(
         *columns,
         *[(F.col(f"_off_{v}") + F.col(f"_local_{v}")).alias(f"cum_{v}") for v in value_cols],
         *[F.col(f"total_{v}") for v in value_cols],
+        *[F.coalesce(f"_next_{v}", f"_then_{v}").alias(f"next_{v}") for v in value_cols if following],
     )

@@ -33,23 +33,34 @@ def score_counts(df: DataFrame, group_cols: Sequence[str], label: str = "label",
 
 
 def cumulative_counts(df: DataFrame, group_cols: Sequence[str], label: str = "label",
-                      score: str = "score", ranges: int = 200) -> DataFrame:
-    """Per (group, distinct score): pos, neg, cum_pos, cum_neg (score >= t), P, N."""
+                      score: str = "score", ranges: int = 200, following: bool = False) -> DataFrame:
+    """Per (group, distinct score): pos, neg, cum_pos, cum_neg (score >= t), P, N.
+
+    With ``following``, also next_pos and next_neg, the counts of the next lower score.
+    """
     counts = score_counts(df, group_cols, label, score)
-    out = running_totals(counts, group_cols, "score", ["pos", "neg"], descending=True, ranges=ranges)
+    out = running_totals(counts, group_cols, "score", ["pos", "neg"], descending=True, ranges=ranges, following=following)
     return out.withColumnRenamed("total_pos", "P").withColumnRenamed("total_neg", "N")
 
 
 def roc_curve(df: DataFrame, group_cols: Sequence[str] = (), label: str = "label",
-              score: str = "score", cum: DataFrame | None = None) -> DataFrame:
+              score: str = "score", cum: DataFrame | None = None, corners: bool = False) -> DataFrame:
     """(group..., threshold, fpr, tpr): a start point with NULL threshold, then one per score.
 
     ``cum`` may pass precomputed :func:`cumulative_counts` of ``df`` so that
-    several curves share one pass.
+    several curves share one pass.  With ``corners``, points between others on a straight line are
+    left out: the start, the lowest score and every bend draw the same line.
     """
     group_cols = list(group_cols)
-    cum = cumulative_counts(df, group_cols, label, score) if cum is None else cum
-    points = cum.select(*group_cols, F.col("score").alias("threshold"),
+    if cum is None or corners:
+        cum = cumulative_counts(df, group_cols, label, score, following=corners)
+    kept = cum
+    if corners:
+        # The steps to and from a point are the counts of its own and of the next lower score, so
+        # whether they differ in direction is decided on whole numbers.
+        whole = lambda c: F.col(c).cast("decimal(19,0)")
+        kept = cum.filter(F.col("next_pos").isNull() | (whole("pos") * whole("next_neg") != whole("next_pos") * whole("neg")))
+    points = kept.select(*group_cols, F.col("score").alias("threshold"),
                         _ratio(F.col("cum_neg"), F.col("N")).alias("fpr"),
                         _ratio(F.col("cum_pos"), F.col("P")).alias("tpr"))
     start = (cum.select(*group_cols).distinct()
@@ -91,6 +102,34 @@ def roc_auc(df: DataFrame, group_cols: Sequence[str] = (), label: str = "label",
                       auc.alias("auc"))
 
 
+def class_auc(df: DataFrame, group_cols: Sequence[str], classes: int, label: str = "label",
+              probability: str = "probability") -> DataFrame:
+    """(group..., auc): each class ranked against all others by its own probability.
+
+    ``probability`` holds one value per class, in class order.  Areas are averaged with the number of
+    rows of the class as weight; NULL if all rows are of one class.
+    """
+    group_cols = list(group_cols)
+    each = df.select(*group_cols, F.col(label).alias("_label"), F.posexplode(
+        F.slice(probability, 1, classes)).alias("_class", "score")).withColumn(
+            "label", (F.col("_label") == F.col("_class")).cast("double"))
+    areas = roc_auc(each, [*group_cols, "_class"], "label", "score").filter("positives > 0")
+    return areas.groupBy(*group_cols).agg(
+        F.try_divide(F.sum(F.col("auc") * F.col("positives")), F.sum("positives")).alias("auc"))
+
+
+def best_threshold(df: DataFrame, group_cols: Sequence[str] = (), label: str = "label", score: str = "score") -> DataFrame:
+    """(group..., threshold, f1): the score from which on predicting class 1 gives the highest F1.
+
+    Every distinct score is tried, from cumulative counts; ties go to the greatest score.
+    """
+    cum = cumulative_counts(df, list(group_cols), label, score)
+    f1 = F.when(F.col("cum_pos") == 0, F.lit(0.0)).otherwise(
+        2 * F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg") + F.col("P")))
+    best = cum.groupBy(*group_cols).agg(F.max(F.struct(f1.alias("f1"), "score")).alias("_best"))
+    return best.select(*group_cols, F.col("_best.score").alias("threshold"), F.col("_best.f1").alias("f1"))
+
+
 def roc_area(df: DataFrame, group_cols: Sequence[str] = (), label: str = "label",
              score: str = "score") -> DataFrame:
     """(group..., area): trapezoid area under the ROC points of :func:`roc_curve`.

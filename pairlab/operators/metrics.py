@@ -231,19 +231,21 @@ SUMMARY_METRICS: tuple[str, ...] = ("MSE", "RMSE", "MAE", "R²", "AUC", "Accurac
 
 
 def nine_metrics(df: DataFrame, group_cols: Sequence[str] = (), label: str = "label",
-                 prediction: str = "prediction", score: str = "score") -> DataFrame:
+                 prediction: str = "prediction", score: str = "score", classes: int = 0) -> DataFrame:
     """One row per (group, metric) with ``value``: regression, AUC and weighted metrics.
 
-    AUC covers the rows with a score, the other eight the rows with a prediction.
+    AUC covers the rows with a score, the other eight the rows with a prediction.  With ``classes``,
+    ``score`` holds the probabilities of so many classes and AUC is that of each class, weighted.
     """
-    from pairlab.operators.curves import roc_auc
+    from pairlab.operators.curves import class_auc, roc_auc
 
     out_cols = list(group_cols)
     group_cols = out_cols or ["_all"]
     if not out_cols:
         df = df.withColumn("_all", F.lit(0))
     reg = regression_metrics(df, group_cols, label, prediction)
-    auc = roc_auc(df, group_cols, label, score).select(*group_cols, "auc")
+    auc = (class_auc(df, group_cols, classes, label, score) if classes
+           else roc_auc(df, group_cols, label, score).select(*group_cols, "auc"))
     wm = weighted_metrics(df.filter(F.col(prediction).isNotNull()), group_cols, label, prediction)
     joined = reg.join(auc, group_cols, "left").join(wm, group_cols, "left")
     pairs = [("MSE", "mse"), ("RMSE", "rmse"), ("MAE", "mae"), ("R²", "r2"), ("AUC", "auc"),
@@ -258,15 +260,15 @@ def nine_metrics(df: DataFrame, group_cols: Sequence[str] = (), label: str = "la
 def metrics_summary(df: DataFrame, split_col: str = "split", group_cols: Sequence[str] = (),
                     splits=("train", "test"), split_names=None, label: str = "label",
                     prediction: str = "prediction", score: str = "score",
-                    metrics: Sequence[str] | None = None) -> DataFrame:
+                    metrics: Sequence[str] | None = None, classes: int = 0) -> DataFrame:
     """Nine metrics side by side, one column per split.
 
     ``split_names`` renames the split columns (for example
     ``{"train": "Training", "test": "Test"}``); a split without rows gives
-    NULL.  ``metrics`` keeps a subset, in report order.
+    NULL.  ``metrics`` keeps a subset, in report order; ``classes`` is that of :func:`nine_metrics`.
     """
     group_cols = list(group_cols)
-    long = nine_metrics(df, [*group_cols, split_col], label, prediction, score)
+    long = nine_metrics(df, [*group_cols, split_col], label, prediction, score, classes)
     if metrics is not None:
         long = long.filter(F.col("metric").isin(list(metrics)))
     wide = long.groupBy(*group_cols, "metric", "metric_order").pivot(split_col, list(splits)).agg(F.first("value"))

@@ -20,6 +20,7 @@ from pairlab.operators.latest import current_scores
 from pairlab.operators.sampling import sample_capped
 from pairlab.plans import sql_snippets as q
 from pairlab.plans.views import current_question_pairs, duplicate_labelled
+from pairlab.session import job_dir
 from pairlab.sources.tables import load_table
 
 MS = ["model", "split"]
@@ -28,14 +29,17 @@ MS = ["model", "split"]
 # --- inputs -------------------------------------------------------------------
 
 def scored_duplicates(spark: SparkSession, tables: str, extra_pair_columns=(), extra_score_columns=(),
-                      model: str | None = None) -> DataFrame:
+                      model: str | None = None, predicted: bool = False) -> DataFrame:
     """Current usable duplicate scores joined to the current labelled pair.
 
     Columns: model, split, pair_id, prediction, probability, score (the
     class-1 probability), label (0 or 1), plus any extra columns asked for.
-    ``model`` keeps one model's scores (the filter reaches the scan).
+    ``model`` keeps one model's scores (the filter reaches the scan); with ``predicted``, only
+    events that have a prediction too count as scores.
     """
     stored = load_table(spark, tables, "pair_scores")
+    if predicted:
+        stored = stored.filter(F.col("prediction").isNotNull())
     if model is not None:
         stored = stored.filter(F.col("model") == model)
     scores = current_scores(stored, task="duplicate", require="probability",
@@ -46,9 +50,15 @@ def scored_duplicates(spark: SparkSession, tables: str, extra_pair_columns=(), e
         .drop("is_duplicate")
 
 
-def scored_nli(spark: SparkSession, tables: str) -> DataFrame:
-    """Current three-way predictions joined to their pair, with the encoded gold label and genre."""
-    scores = current_scores(load_table(spark, tables, "pair_scores"), task="nli3", require="prediction",
+def scored_nli(spark: SparkSession, tables: str, scored: bool = False) -> DataFrame:
+    """Current three-way predictions joined to their pair, with the encoded gold label and genre.
+
+    With ``scored``, only events that have probabilities too count as predictions.
+    """
+    stored = load_table(spark, tables, "pair_scores")
+    if scored:
+        stored = stored.filter(F.col("probability").isNotNull())
+    scores = current_scores(stored, task="nli3", require="prediction",
                             columns=["split", "prediction", "probability"])
     pairs = load_table(spark, tables, "nli_pairs").select("pair_id", "genre", "gold_label")
     return scores.join(pairs, "pair_id").withColumn("label", lb.encode_nli_label("gold_label")).drop("gold_label")
@@ -219,6 +229,60 @@ FROM cum
 """
 
 
+def roc_curve_corners(spark: SparkSession, tables: str) -> DataFrame:
+    """The ROC points of each duplicate model per split at which the drawn line bends, and its two ends."""
+    return cv.roc_curve(scored_duplicates(spark, tables), MS, corners=True)
+
+
+ROC_CURVE_CORNERS_SQL = f"""
+WITH {q.SCORED_DUPLICATES}, {_COUNTS_BY_SCORE},
+n AS (SELECT *, lead(pos) OVER w AS next_pos, lead(neg) OVER w AS next_neg FROM cum
+      WINDOW w AS (PARTITION BY model, split ORDER BY score DESC))
+SELECT DISTINCT model, split, CAST(NULL AS DOUBLE) AS threshold, 0.0 AS fpr, 0.0 AS tpr FROM labelled
+UNION ALL
+SELECT model, split, score, CASE WHEN N = 0 THEN NULL ELSE cn / N END, CASE WHEN P = 0 THEN NULL ELSE cp / P END
+FROM n WHERE next_pos IS NULL OR pos * next_neg <> next_pos * neg
+"""
+
+
+def tune_decision_threshold(spark: SparkSession, tables: str) -> DataFrame:
+    """The threshold of the highest training F1 of each duplicate model, and what it gives on test rows.
+
+    Test F1 stands beside that of the stored predictions; both are NULL for a model without test rows.
+    """
+    path = job_dir(spark, "decision_threshold")
+    scored_duplicates(spark, tables, predicted=True).select("model", "split", "label", "prediction", "score").write.parquet(path)
+    scored = spark.read.parquet(path)
+    best = cv.best_threshold(scored.filter("split = 'train'"), ["model"]).withColumnRenamed("f1", "train_f1")
+    test = scored.filter("split = 'test'").join(best.select("model", "threshold"), "model")
+    chosen, real = F.col("score") >= F.col("threshold"), F.col("label") == 1
+    f1 = lambda said: F.when(F.count_if(said | real) == 0, F.lit(0.0)).otherwise(
+        2 * F.count_if(said & real) / (F.count_if(said) + F.count_if(real)))
+    gains = test.groupBy("model").agg(f1(chosen).alias("test_f1"), f1(F.col("prediction") == 1).alias("test_f1_stored"))
+    return best.join(gains, "model", "left").select("model", "threshold", "train_f1", "test_f1", "test_f1_stored")
+
+
+_BOTH = "probability IS NOT NULL AND prediction IS NOT NULL"
+
+TUNE_DECISION_THRESHOLD_SQL = f"""
+WITH {q.SCORED_DUPLICATES.replace("probability IS NOT NULL", _BOTH)},
+t AS (SELECT a.model, a.score, count(*) FILTER (WHERE b.label = 1 AND b.score >= a.score) AS tp,
+             count(*) FILTER (WHERE b.score >= a.score) AS said, count(*) FILTER (WHERE b.label = 1) AS real
+      FROM (SELECT DISTINCT model, score FROM labelled WHERE split = 'train') a
+      JOIN labelled b ON a.model = b.model AND b.split = 'train' GROUP BY a.model, a.score),
+best AS (SELECT model, score AS threshold, CASE WHEN said + real = 0 THEN 0.0 ELSE 2 * tp / (said + real) END AS train_f1 FROM t
+         QUALIFY row_number() OVER (PARTITION BY model ORDER BY train_f1 DESC, threshold DESC) = 1),
+g AS (SELECT b.model, 2 * count(*) FILTER (WHERE label = 1 AND score >= threshold) AS tp2,
+             count(*) FILTER (WHERE score >= threshold) + count(*) FILTER (WHERE label = 1) AS n,
+             2 * count(*) FILTER (WHERE label = 1 AND prediction = 1) AS stp2,
+             count(*) FILTER (WHERE prediction = 1) + count(*) FILTER (WHERE label = 1) AS sn
+      FROM best b JOIN labelled l ON b.model = l.model AND l.split = 'test' GROUP BY b.model)
+SELECT model, threshold, train_f1, CASE WHEN n = 0 THEN 0.0 ELSE tp2 / n END AS test_f1,
+       CASE WHEN sn = 0 THEN 0.0 ELSE stp2 / sn END AS test_f1_stored
+FROM best LEFT JOIN g USING (model)
+"""
+
+
 def precision_recall_curve(spark: SparkSession, tables: str) -> DataFrame:
     """Precision-recall points of each duplicate model per split, with the (recall 0, precision 1) end."""
     return cv.pr_curve(scored_duplicates(spark, tables), MS)
@@ -446,6 +510,68 @@ FROM long GROUP BY metric
 """
 
 
+KEY_METRICS = {"AUC": "AUC", "Accuracy": "Accuracy", "Precision": "Precision", "Recall": "Recall", "F1": "F1 Score"}
+
+
+def key_metrics(spark: SparkSession, tables: str) -> DataFrame:
+    """Five metrics of every duplicate model for train and test rows as chart data.
+
+    A chart needs a bar for each metric, so one that cannot be computed is 0.
+    """
+    wide = mt.metrics_summary(scored_duplicates(spark, tables, predicted=True), "split", ["model"], metrics=list(KEY_METRICS))
+    name = F.element_at(F.create_map(*[F.lit(x) for pair in KEY_METRICS.items() for x in pair]), F.col("metric"))
+    bars = F.explode(F.array(*[F.struct(F.lit(to).alias("dataset"), F.coalesce(F.col(split), F.lit(0.0)).alias("value"))
+                               for split, to in (("train", "Training"), ("test", "Test"))]))
+    return wide.select("model", name.alias("metric"), bars.alias("bar")).select("model", "bar.dataset", "metric", "bar.value")
+
+
+KEY_METRICS_SQL = f"""
+WITH {_sql_nine_metrics().replace("probability IS NOT NULL", _BOTH)},
+bars AS (SELECT m.model, s.split, k.metric FROM (SELECT DISTINCT model FROM labelled) m,
+                (VALUES ('train'), ('test')) s(split), (VALUES ('AUC'), ('Accuracy'), ('Precision'), ('Recall'), ('F1')) k(metric))
+SELECT model, CASE split WHEN 'train' THEN 'Training' ELSE 'Test' END AS dataset,
+       CASE metric WHEN 'F1' THEN 'F1 Score' ELSE metric END AS metric, coalesce(value, 0.0) AS value
+FROM bars LEFT JOIN long USING (model, split, metric)
+"""
+
+
+def metrics_summary_nli3(spark: SparkSession, tables: str) -> DataFrame:
+    """Nine metrics of every three-way model, train and test side by side.
+
+    AUC ranks each class against the two others and is weighted by the rows of the class.
+    """
+    out = mt.metrics_summary(scored_nli(spark, tables, scored=True), "split", ["model"], score="probability", classes=3)
+    return out.drop("metric_order")
+
+
+METRICS_SUMMARY_NLI3_SQL = f"""
+WITH {q.SCORED_NLI.replace("s.prediction,", "s.prediction, s.probability,").replace("prediction IS NOT NULL", _BOTH)},
+reg AS (SELECT model, split, avg((label - prediction) ^ 2) AS mse, avg(abs(label - prediction)) AS mae,
+               CASE WHEN var_pop(label) = 0 THEN NULL ELSE 1 - avg((label - prediction) ^ 2) / var_pop(label) END AS r2
+        FROM labelled GROUP BY model, split),
+ranked AS (SELECT a.model, a.split, a.label, any_value(c.n) AS n,
+                  avg(CASE WHEN a.p > b.probability[a.label::INTEGER + 1] THEN 1.0
+                           WHEN a.p = b.probability[a.label::INTEGER + 1] THEN 0.5 ELSE 0.0 END) AS auc
+           FROM (SELECT *, probability[label::INTEGER + 1] AS p FROM labelled) a
+           JOIN labelled b ON a.model = b.model AND a.split = b.split AND a.label <> b.label
+           JOIN (SELECT model, split, label, count(*) AS n FROM labelled GROUP BY ALL) c
+             ON c.model = a.model AND c.split = a.split AND c.label = a.label
+           GROUP BY a.model, a.split, a.label),
+auc AS (SELECT model, split, sum(auc * n) / sum(n) AS auc FROM ranked GROUP BY model, split),
+{_sql_class_stats('model, split')},
+wm AS (SELECT model, split, sum(tp) / sum(support) AS acc, sum(support * p) / sum(support) AS wp,
+              sum(support * r) / sum(support) AS wr, sum(support * f1) / sum(support) AS wf FROM f GROUP BY model, split),
+long AS (
+  SELECT model, split, 'MSE' AS metric, mse AS value FROM reg UNION ALL SELECT model, split, 'RMSE', sqrt(mse) FROM reg
+  UNION ALL SELECT model, split, 'MAE', mae FROM reg UNION ALL SELECT model, split, 'R²', r2 FROM reg
+  UNION ALL SELECT r.model, r.split, 'AUC', a.auc FROM reg r LEFT JOIN auc a USING (model, split)
+  UNION ALL SELECT model, split, 'Accuracy', acc FROM wm UNION ALL SELECT model, split, 'Precision', wp FROM wm
+  UNION ALL SELECT model, split, 'Recall', wr FROM wm UNION ALL SELECT model, split, 'F1', wf FROM wm)
+SELECT model, metric, max(value) FILTER (WHERE split = 'train') AS train, max(value) FILTER (WHERE split = 'test') AS test
+FROM long GROUP BY model, metric
+"""
+
+
 def evaluation_report(spark: SparkSession, tables: str, forest=None, features=()) -> DataFrame:
     """The whole evaluation of the stored predictions as one long table.
 
@@ -460,7 +586,6 @@ def evaluation_report(spark: SparkSession, tables: str, forest=None, features=()
     table instead of repeating the merges and the join.
     """
     from pairlab.operators.evaluate import evaluate, long_report
-    from pairlab.session import job_dir
 
     base = job_dir(spark, "evaluation_report")
     keep = ["model", "split", "label", "prediction", "score"]

@@ -297,6 +297,33 @@ FROM n
 """
 
 
+def negation_flags_unfiltered(spark: SparkSession, tables: str) -> DataFrame:
+    """Negation in each whole binary-inference sentence, contractions such as ``don't`` included.
+
+    Tokens keep their apostrophes and stop words stay, so every negation word can match.
+    """
+    df = load_table(spark, tables, "binary_nli_pairs").select(
+        "index", *[pf.has_negation(F.split(tx.clean_punctuation(c, keep="'"), " ")).alias(n)
+                   for c, n in (("sentence1", "neg_a"), ("sentence2", "neg_b"))])
+    return df.withColumn("mismatch", pf.negation_mismatch("neg_a", "neg_b"))
+
+
+def _sql_words_with_apostrophes(column: str) -> str:
+    """Words of a text; a private character stands in for the apostrophe while punctuation goes."""
+    hidden = q.punctuation(f"replace({column}, '''', chr(57344))")
+    return f"string_split(replace({hidden}, chr(57344), ''''), ' ')"
+
+
+NEGATION_FLAGS_UNFILTERED_SQL = f"""
+WITH t AS (SELECT index, {_sql_words_with_apostrophes('sentence1')} AS a, {_sql_words_with_apostrophes('sentence2')} AS b
+           FROM binary_nli_pairs),
+n AS (SELECT index, {q.negated('a')} AS neg_a, {q.negated('b')} AS neg_b FROM t)
+SELECT index, CAST(neg_a AS INTEGER) AS neg_a, CAST(neg_b AS INTEGER) AS neg_b,
+       CAST(CASE WHEN neg_a <> neg_b THEN 1 ELSE 0 END AS INTEGER) AS mismatch
+FROM n
+"""
+
+
 def duplicate_pair_scalars(spark: SparkSession, tables: str) -> DataFrame:
     """The four scalar duplicate features of every unlabelled test pair."""
     df = letters_view(load_table(spark, tables, "question_pairs_test"), "question1", "question2", Q)
