@@ -25,10 +25,12 @@ from pyspark.sql import functions as F
 from pairlab.functions import labels as lb
 from pairlab.operators import curves as cv
 from pairlab.operators import metrics as mt
+from pairlab.operators.evaluate import evaluate
 from pairlab.operators.importances import top_importances
 from pairlab.operators.sampling import keeps_everything, sample_capped, sample_fraction
+from pairlab.plans import eval_jobs
 from pairlab.plans import models as md
-from pairlab.plans.pipelines import duplicate_features, feature_names, nli2_features, nli3_features
+from pairlab.plans.pipelines import WORD_TASKS, duplicate_features, feature_names, nli2_features, nli3_features
 from pairlab.plans.views import current_question_pairs, duplicate_labelled
 from pairlab.session import job_dir
 from pairlab.sources import writers as wr
@@ -120,6 +122,25 @@ def tune_duplicate_logistic(spark: SparkSession, tables: str) -> DataFrame:
     return fit_duplicate_model(spark, tables).grid
 
 
+def tune_duplicate_per_fold(spark: SparkSession, tables: str) -> DataFrame:
+    """ROC AUC of each logistic-regression setting on each of two folds, its features fitted on the other fold.
+
+    Writes the best setting by mean AUC and the pipeline refitted with it on all training rows.
+    """
+    out_dir = job_dir(spark, "tune_duplicate_per_fold")
+    train = wr.stored(duplicate_training_rows(spark, tables), f"{out_dir}/training_rows")
+    lr = md.logistic_binary()
+    tuned, report = md.fit_tuned_per_fold(spark, train, duplicate_features(), lr, md.duplicate_grid(lr), DUPLICATE_GRID_NAMES,
+                                          key="pair_id", folds=2)
+    _settings(spark, tuned.best).write.parquet(f"{out_dir}/best_params")
+    tuned.model.write().save(f"{out_dir}/model")
+    return wr.stored(report.select("reg_param", "elastic_net_param", "fold", "held_out_rows", "auc"), f"{out_dir}/folds")
+
+
+def _settings(spark: SparkSession, best: dict) -> DataFrame:
+    return spark.createDataFrame([(k, float(v)) for k, v in best.items()], "param string, value double")
+
+
 def best_hyperparameters(spark: SparkSession, tables: str) -> DataFrame:
     """The winning setting of the duplicate model's grid search as (param, value) rows."""
     best = fit_duplicate_model(spark, tables).best
@@ -157,7 +178,7 @@ def train_duplicate_logistic(spark: SparkSession, tables: str, reg: float = 0.01
 
 # --- three-way inference ---------------------------------------------------------------
 
-def _fit_nli3_candidates(spark: SparkSession, tables: str, seed: int = 42, word_partitions: int = 1):
+def _fit_nli3_candidates(spark: SparkSession, tables: str, seed: int = 42, word_partitions: int = WORD_TASKS):
     train, held = nli3_rows(spark, tables, seed=seed)
     features, assembled = md.fit_features(spark, train, nli3_features(seed=seed, word_partitions=word_partitions),
                                          ["pair_id", "label"])
@@ -166,7 +187,7 @@ def _fit_nli3_candidates(spark: SparkSession, tables: str, seed: int = 42, word_
     return train, held, features, {"nli_softmax": softmax, "nli_forest": forest}
 
 
-def nli_three_way(spark: SparkSession, tables: str, word_partitions: int = 1) -> DataFrame:
+def nli_three_way(spark: SparkSession, tables: str, word_partitions: int = WORD_TASKS) -> DataFrame:
     """Train softmax and forest three-way classifiers, keep the better on held-out rows, predict the test pairs.
 
     Writes the candidates' held-out accuracies, the chosen model's weighted
@@ -228,7 +249,7 @@ def train_nli_forest(spark: SparkSession, tables: str) -> DataFrame:
 # --- binary inference ---------------------------------------------------------------------
 
 def fit_nli2_model(spark: SparkSession, tables: str, seed: int = 42, parallelism: int = 4,
-                   word_partitions: int = 1) -> md.Tuned:
+                   word_partitions: int = WORD_TASKS) -> md.Tuned:
     """Fit the three-view features on all labelled rows and tune the forest by 5-fold AUC."""
     train = nli2_training_rows(spark, tables)
     rf = md.random_forest(seed=seed)
@@ -254,7 +275,7 @@ def _importances(spark: SparkSession, tuned: md.Tuned, k: int) -> DataFrame:
     return spark.createDataFrame(rows, "rank int, feature string, importance double")
 
 
-def nli_binary(spark: SparkSession, tables: str, word_partitions: int = 1) -> DataFrame:
+def nli_binary(spark: SparkSession, tables: str, word_partitions: int = WORD_TASKS) -> DataFrame:
     """Tune the binary-inference forest, report on train and labelled test rows, predict every test pair.
 
     Writes the best parameters, the top 15 named importances, the nine-metric
@@ -264,8 +285,7 @@ def nli_binary(spark: SparkSession, tables: str, word_partitions: int = 1) -> Da
     """
     out_dir = job_dir(spark, "nli_binary")
     tuned = fit_nli2_model(spark, tables, word_partitions=word_partitions)
-    spark.createDataFrame([(k, float(v)) for k, v in tuned.best.items()], "param string, value double") \
-        .write.mode("errorifexists").parquet(f"{out_dir}/best_params")
+    _settings(spark, tuned.best).write.mode("errorifexists").parquet(f"{out_dir}/best_params")
     _importances(spark, tuned, 15).write.mode("errorifexists").parquet(f"{out_dir}/top_features")
     train = nli2_training_rows(spark, tables).select("index", "sentence1", "sentence2", "label")
     test = load_table(spark, tables, "binary_nli_pairs_test").select(
@@ -284,6 +304,38 @@ def nli_binary(spark: SparkSession, tables: str, word_partitions: int = 1) -> Da
     return test_scored.select("index", "prediction", F.col("score").alias("probability"))
 
 
+def report_unlabelled_nli(spark: SparkSession, tables: str) -> DataFrame:
+    """What the binary-inference forest says about unlabelled pairs: classes, score histogram, top features.
+
+    Columns section, item, lo, hi (the bounds of a histogram bin) and value.  Labels of the scored
+    table are never read.
+    """
+    tuned = fit_nli2_model(spark, tables)
+    test = load_table(spark, tables, "binary_nli_pairs_test").select("index", "sentence1", "sentence2")
+    scored = md.class_one_probability(tuned.model.transform(test).select("index", "prediction", "probability"))
+    scored = wr.stored(scored.withColumnRenamed("probability", "score"), f"{job_dir(spark, 'report_unlabelled_nli')}/scored")
+    tables_of = evaluate(scored, forest=tuned.model.stages[-1], features=feature_names(tuned.features))
+    none = F.lit(None).cast("double")
+    part = lambda name, section, item, lo, hi, value: tables_of[name].select(
+        F.lit(section).alias("section"), F.col(item).cast("string").alias("item"), lo.alias("lo"), hi.alias("hi"),
+        F.col(value).cast("double").alias("value"))
+    classes = tables_of["prediction_distribution"].withColumn("prediction", F.col("prediction").cast("int"))
+    tables_of["prediction_distribution"] = classes
+    return (part("prediction_distribution", "prediction", "prediction", none, none, "n")
+            .union(part("score_histogram", "histogram", "bin", F.col("lo"), F.col("hi"), "n"))
+            .union(part("importances", "importance", "feature", none, none, "importance")))
+
+
+def evaluation_report(spark: SparkSession, tables: str) -> DataFrame:
+    """The whole evaluation of the stored predictions, with the importances of a three-way forest fitted for it.
+
+    See :func:`pairlab.plans.eval_jobs.evaluation_report`.
+    """
+    train, _ = nli3_rows(spark, tables)
+    features, assembled = md.fit_features(spark, train, nli3_features(), ["label"])
+    return eval_jobs.evaluation_report(spark, tables, md.random_forest().fit(assembled), feature_names(features))
+
+
 # --- feature matrix ----------------------------------------------------------------------------
 
 def duplicate_feature_matrix(spark: SparkSession, tables: str) -> DataFrame:

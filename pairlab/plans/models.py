@@ -160,6 +160,49 @@ def fit_tuned(spark: SparkSession, train: DataFrame, features, estimator, grid:
     return Tuned(full, table, best, feature_model, assembled)
 
 
+def fit_tuned_per_fold(spark: SparkSession, train: DataFrame, features, estimator, grid: list, names: dict, key: str,
+                       folds: int, seed: int = 42, parallelism: int = 4) -> tuple[Tuned, DataFrame]:
+    """Cross-validate with features fitted anew in each fold, then refit features and the best setting on all rows.
+
+    Nothing that is fitted ever sees the rows it is judged by.  Also returns one row per setting and
+    fold with ``fold``, ``held_out_rows`` and ``auc`` (NULL if the held-out rows lack a class).
+    ``grid`` of the tuned model has the mean over the folds that have one.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from pairlab.session import job_dir
+
+    with_folds = assign_folds(train, key, folds, seed, fold_col="_fold")
+    evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="probability",
+                                              metricName="areaUnderROC", numBins=0)
+    results = []
+    for fold in range(folds):
+        fitted, assembled = fit_features(spark, with_folds.filter(F.col("_fold") != fold).drop("_fold"), features, ["label"])
+        path = job_dir(spark, "held_out_features")
+        fitted.transform(with_folds.filter(F.col("_fold") == fold)).select("label", "features").write.parquet(path)
+        held = spark.read.parquet(path)
+        rows, classes = held.agg(F.count(F.lit(1)), F.count_distinct("label")).first()
+
+        def auc(setting, assembled=assembled, held=held, classes=classes):
+            if classes < 2:
+                return None
+            return float(evaluator.evaluate(estimator.copy(setting).fit(assembled).transform(held)))
+
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            results += [(j, fold, rows, value) for j, value in enumerate(pool.map(auc, grid))]
+    known = [[value for k, _, _, value in results if k == j and value is not None] for j in range(len(grid))]
+    means = [sum(v) / len(v) if v else float("nan") for v in known]
+    best = max(range(len(grid)), key=lambda j: (means[j] if known[j] else -1.0, -j))
+    settings = [{names[p.name]: v for p, v in setting.items() if p.name in names} for setting in grid]
+    report = spark.createDataFrame([(*settings[j].values(), fold, rows, value) for j, fold, rows, value in results], ", ".join(
+        [*(f"{n} double" for n in settings[0]), "fold int", "held_out_rows long", "auc double"]))
+    fitted, assembled = fit_features(spark, train, features, [key, "label"])
+    cv_model = CrossValidation(grid, means, estimator.copy(grid[best]).fit(assembled))
+    chosen = {p.name: v for p, v in grid[best].items() if p.name in names}
+    model = PipelineModel(stages=[*fitted.stages, cv_model.bestModel])
+    return Tuned(model, grid_table(spark, cv_model, names), chosen, fitted, assembled), report
+
+
 def duplicate_grid(lr: LogisticRegression) -> list:
     """reg {0.01, 0.1} x elastic-net {0, 1} x threshold {0.5}, reg varying slowest."""
     return (ParamGridBuilder().addGrid(lr.regParam, [0.01, 0.1]).addGrid(lr.elasticNetParam, [0.0, 1.0])

@@ -16,6 +16,9 @@ from pyspark.ml.feature import IDF, HashingTF, StandardScaler, VectorAssembler,
 from pairlab.plans.stages import PairTextFeatures, TermVocabulary
 from pairlab.plans.views import DUPLICATE_SCALAR_COLUMNS, NLI2_SCALAR_COLUMNS, NLI3_SCALAR_COLUMNS
 
+# Tasks that train word vectors.  Each takes its share of the rows and their vectors are averaged.
+WORD_TASKS = 4
+
 
 def duplicate_features(buckets: int = 1000, center: bool = False, text_a: str = "question1",
                        text_b: str = "question2") -> Pipeline:
@@ -39,7 +42,7 @@ def duplicate_features(buckets: int = 1000, center: bool = False, text_a: str =
 
 
 def nli3_features(seed: int = 42, buckets: int = 200, unigrams: int = 300, bigrams: int = 200, dim: int = 50,
-                  text_a: str = "sentence1", text_b: str = "sentence2", word_partitions: int = 1) -> Pipeline:
+                  text_a: str = "sentence1", text_b: str = "sentence2", word_partitions: int = WORD_TASKS) -> Pipeline:
     """TF-IDF, vocabulary counts, bigram counts and word vectors per side plus seven scalars.
 
     ``word_partitions`` tasks train the word vectors; with more than one, runs differ slightly.
@@ -61,7 +64,7 @@ def nli3_features(seed: int = 42, buckets: int = 200, unigrams: int = 300, bigra
 
 
 def nli2_features(seed: int = 42, vocabulary: int = 262144, dim: int = 100, text_a: str = "sentence1",
-                  text_b: str = "sentence2", word_partitions: int = 1) -> Pipeline:
+                  text_b: str = "sentence2", word_partitions: int = WORD_TASKS) -> Pipeline:
     """IDF-weighted counts and word vectors of three views (combined, A, B) plus seven scalars.
 
     Rows with an invalid scalar are skipped by the assembler.  ``word_partitions`` tasks train
