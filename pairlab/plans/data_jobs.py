@@ -37,10 +37,7 @@ TEST_FILE_KINDS = ("duplicates", "inference3", "inference2")
 
 
 def _write_parse(spark: SparkSession, name: str, parsed: tsv.ParsedLines) -> DataFrame:
-    base = job_dir(spark, name)
-    parsed.rows.write.mode("errorifexists").parquet(f"{base}/rows")
-    parsed.quarantine.write.mode("errorifexists").parquet(f"{base}/quarantine")
-    return spark.read.parquet(f"{base}/rows")
+    return parsed.stored(f"{job_dir(spark, name)}/lines").rows
 
 
 def parse_duplicate_train(lines: DataFrame) -> tsv.ParsedLines:

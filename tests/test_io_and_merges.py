@@ -140,3 +140,14 @@ def test_paths_without_scheme_are_looked_up_in_the_default_file_system(spark, tm
         assert session.path_exists(spark, "/tables/current") and not session.path_exists(spark, "/tables/other")
     finally:
         conf.set("fs.defaultFS", before)
+
+
+def test_lines_are_parsed_once_and_not_shuffled_by_line(spark, tmp_path):
+    lines = spark.createDataFrame(LINES, "file string, line_no long, line string")
+    parsed = tsv.parse_landed_lines(lines, ["index", "sentence1", "sentence2", "label"], integer_columns=["index"])
+    plan = parsed.lines._jdf.queryExecution().executedPlan().toString()
+    assert "line_no" not in "".join(x for x in plan.splitlines() if "Exchange hashpartitioning" in x)
+    stored = parsed.stored(str(tmp_path / "lines"))
+    assert sorted(stored.rows.collect()) == sorted(parsed.rows.collect())
+    assert sorted(stored.quarantine.collect()) == sorted(parsed.quarantine.collect())
+    assert stored.quarantine.columns == ["file", "line_no", "line", "reason"]
