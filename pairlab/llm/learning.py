@@ -19,6 +19,15 @@ def key_remainder(key: str, parts: int) -> Column:
     return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % parts
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, rows: int, text: str = "text",
+                   key: str = "doc_id") -> DataFrame:
+    """``key, label, text`` of up to ``rows`` documents labelled 0 or 1, chosen by a hash of the key."""
+    chosen = (labels.filter(F.col(label).isin(0, 1) & F.col(key).isNotNull())
+              .select(F.col(key).alias("key"), F.col(label).alias("label"))
+              .orderBy(F.xxhash64("key"), "key").limit(rows))
+    return docs.select(F.col(key).alias("key"), utf8(text).alias("text")).join(F.broadcast(chosen), "key")
+
+
 def labelled_features(docs: DataFrame, labels: DataFrame, label: str, features: Features, rows: int,
                       text: str = "text", key: str = "doc_id") -> tuple[np.ndarray, np.ndarray]:
     """Features and 0/1 labels of up to ``rows`` labelled documents, chosen by a hash of the key.
@@ -29,11 +38,7 @@ def labelled_features(docs: DataFrame, labels: DataFrame, label: str, features:
     def computed(texts: pd.Series) -> pd.Series:
         return pd.Series([features(t).astype(np.float32) for t in texts])
 
-    chosen = (labels.filter(F.col(label).isin(0, 1) & F.col(key).isNotNull())
-              .select(F.col(key).alias("key"), F.col(label).alias("label"))
-              .orderBy(F.xxhash64("key"), "key").limit(rows))
-    found = (docs.select(F.col(key).alias("key"), utf8(text).alias("text")).join(F.broadcast(chosen), "key")
-             .select("key", "label", computed("text").alias("x")).collect())
+    found = labelled_texts(docs, labels, label, rows, text, key).select("key", "label", computed("text").alias("x")).collect()
     if not found:
         return np.empty((0, 0)), np.empty(0)
     found.sort(key=lambda r: r["key"])

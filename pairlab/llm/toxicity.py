@@ -1,7 +1,8 @@
 """Toxicity by weak supervision: many simple voters, a label model, a linear classifier.
 
-Each voter looks for the words of one short lexicon or for one hostile phrase pattern.  A
-generative label model takes the true class as hidden: starting from the given labels, it
+Each voter looks for the words of one short lexicon, for one hostile phrase pattern, or for a number
+of words that the labelled toxic documents use far more often than the others, in whatever
+language they are.  A generative label model takes the true class as hidden: starting from the given labels, it
 estimates in turns how often each voter fires in either class and which class each document
 then has.  A voter that does not fire abstains.  Voters that fire together more than their
 accuracy explains are correlated, and count less where both fire.  A logistic regression on the voters' votes is then trained on the class posteriors.
@@ -10,20 +11,24 @@ accuracy explains are correlated, and count less where both fire.  A logistic re
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+import zlib
+from collections.abc import Callable, Collection
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pairlab.llm.common import words_of
-from pairlab.llm.learning import labelled_features, logistic, scorer
+from pairlab.llm.learning import labelled_features, labelled_texts, logistic, scorer
 
 # Insults by theme, one voter each.
 LEXICONS = {
     "foolish": "idiot idiots idiotic moron morons moronic imbecile cretin halfwit dimwit nitwit dunce",
     "stupid": "stupid stupidity dumb dumbass brainless braindead retard retarded",
     "worthless": "worthless useless pointless hopeless nobody",
-    "pathetic": "pathetic pitiful laughable sad-sack",
+    "pathetic": "pathetic pitiful laughable",
     "loser": "loser losers failure reject weakling coward crybaby",
     "clown": "clown clowns buffoon laughingstock joker",
     "trash": "trash garbage rubbish filth dirtbag sleazebag",
@@ -47,13 +52,62 @@ _PHRASES = [re.compile(p.encode()) for p in PHRASES]
 _ALL = frozenset().union(*_WORDS)
 
 
-def votes(text: bytes | None) -> np.ndarray:
-    """1 for each voter that fires on the whole text, else 0."""
+# A learned word is in this share of the toxic documents, and so many times as frequent there as in others.
+SHARE, TIMES = 0.02, 20
+MOST_TERMS = 5_000
+_NUMBERS = (1, 2, 3, 5)
+VOTERS = len(_WORDS) + len(_PHRASES) + len(_NUMBERS)
+
+
+def terms(text: bytes | None) -> set[str]:
+    """The different words of a text, and the first five letters of longer ones, which inflected forms share."""
+    words = {w.decode() for w in words_of(text)}
+    return words | {w[:5] + "*" for w in words if len(w) > 5}
+
+
+def votes(text: bytes | None, learned: Collection[str] = ()) -> np.ndarray:
+    """1 for each voter that fires on the whole text, else 0.
+
+    The last voters fire on one, two, three and five or more ``learned`` words.
+    """
     words = words_of(text)
     found = _ALL.intersection(words)
     joined = b" ".join(words)
-    return np.array([*(not found.isdisjoint(w) for w in _WORDS), *(p.search(joined) is not None for p in _PHRASES)],
-                    dtype=np.float64)
+    number = len(terms(text).intersection(learned)) if learned else 0
+    return np.array([*(not found.isdisjoint(w) for w in _WORDS), *(p.search(joined) is not None for p in _PHRASES),
+                     *(number >= n for n in _NUMBERS)], dtype=np.float64)
+
+
+def _half(text: bytes | None) -> int:
+    return zlib.crc32(text or b"") & 1
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def _terms(texts: pd.Series) -> pd.Series:
+    return pd.Series([sorted(terms(t)) for t in texts])
+
+
+def learn_terms(texts: DataFrame) -> tuple[frozenset, frozenset, frozenset]:
+    """Words that mark toxic texts: learned from both halves of the labelled ones, and from either half alone.
+
+    Documents fall into halves by a checksum of their text, so copies share one.  At most
+    ``MOST_TERMS`` words, those of most toxic documents, come back from the cluster.
+    """
+    marked = texts.select("label", (F.crc32(F.coalesce("text", F.lit("").cast("binary"))) % 2).alias("half"), "text")
+    cells = [F.count_if((F.col("label") == label) & (F.col("half") == half)) for half in (0, 1) for label in (1, 0)]
+    every = np.array(marked.agg(*cells).first(), dtype=np.float64)
+    often = F.count_if(F.col("label") == 1)
+    found = (marked.select("label", "half", F.explode(_terms("text")).alias("term")).groupBy("term")
+             .agg(*[c.alias(f"c{i}") for i, c in enumerate(cells)], often.alias("often"))
+             .filter(F.col("often") >= 3).orderBy(F.col("often").desc(), "term").limit(MOST_TERMS).collect())
+
+    def marking(cells: list[int]) -> frozenset:
+        toxic, other = every[cells[::2]].sum(), every[cells[1::2]].sum()
+        least = max(3, SHARE * toxic)
+        return frozenset(r["term"] for r in found if (n := sum(r[1 + i] for i in cells[::2])) >= least
+                         and n / toxic >= TIMES * (sum(r[1 + i] for i in cells[1::2]) + 0.5) / (other + 1))
+
+    return marking([0, 1, 2, 3]), marking([0, 1]), marking([2, 3])
 
 
 def label_model(fired: np.ndarray, labels: np.ndarray, rounds: int = 25) -> np.ndarray:
@@ -76,14 +130,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 10_000, label:
                  text: str = "text", key: str = "doc_id") -> Callable[[Column], Column]:
     """A column function from UTF-8 text to a toxicity score from 0 to 1.
 
-    Fitted on up to ``rows`` labelled documents.  Without any, or with labels of one class only,
-    a document is toxic if a voter fires.  NULL and empty texts score as texts without votes.
+    Fitted on up to ``rows`` labelled documents.  Each half of them is judged by words learned from the
+    other half, so the label model sees how well such words do on texts they were not taken from.
+    Without labels, or with labels of one class only, a document is toxic if a fixed voter fires.
+    NULL and empty texts score as texts without votes, and repeated rows count as often as they occur.
     """
-    fired, given = labelled_features(docs, labels, label, votes, rows, text, key)
+    learned, *halves = learn_terms(labelled_texts(docs, labels, label, rows, text, key))
+    fired, given = labelled_features(docs, labels, label, lambda t: votes(t, halves[1 - _half(t)]), rows, text, key)
     if len(set(given)) < 2:
-        fired = np.vstack([np.zeros(len(_WORDS) + len(_PHRASES)), np.eye(len(_WORDS) + len(_PHRASES))])
-        posterior = np.r_[0.0, np.ones(len(fired) - 1)]
+        learned = frozenset()
+        fired = np.vstack([np.zeros(VOTERS), np.eye(VOTERS)])
+        posterior = np.r_[0.0, np.ones(VOTERS)]
     else:
         posterior = label_model(fired, given)
     weights = logistic(np.c_[fired, np.ones(len(fired))], posterior, penalty=0.01)
-    return scorer(votes, lambda x: 1 / (1 + np.exp(-np.clip(x @ weights[:-1] + weights[-1], -30, 30))))
+    return scorer(lambda t: votes(t, learned), lambda x: 1 / (1 + np.exp(-np.clip(x @ weights[:-1] + weights[-1], -30, 30))))

@@ -28,9 +28,17 @@ def test_quality_on_held_out_labels(spark, sf001):
 
 
 def test_toxicity_on_held_out_labels(spark, sf001):
-    # About a third of the toxic labels stand on texts without a hostile word.
-    caught, wrong = held_out(spark, sf001, jobs.toxicity_scores, "toxic")
-    assert caught > 0.5 and wrong < 0.03
+    caught, wrong = held_out(spark, os.path.join(os.path.dirname(sf001), "sf0.1"), jobs.toxicity_scores, "toxic")
+    assert caught >= 0.85 and wrong <= 0.02
+
+
+def test_hostile_words_are_learned_in_any_language(spark, make_docs):
+    # Made-up words stand in for a language that no fixed lexicon covers.
+    docs = make_docs([(i, f"zorbla{chr(97 + i % 7)} krunt vex{i} heute" if i % 6 == 0 else f"heute gut{i} und schön") for i in range(400)])
+    labels = spark.createDataFrame([(i, int(i % 6 == 0)) for i in range(300)], "doc_id long, toxic int")
+    score = toxicity.fit_toxicity(docs, labels)
+    assert all((r["s"] >= 0.7) == (r["doc_id"] % 6 == 0) for r in docs.select("doc_id", score(utf8("text")).alias("s")).collect())
+    assert toxicity.fit_toxicity(docs.limit(0), labels.limit(0)) is not None
 
 
 def test_classifiers_without_labels_and_on_odd_texts(spark, make_docs):
