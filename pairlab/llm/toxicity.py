@@ -111,8 +111,12 @@ def learn_terms(texts: DataFrame) -> tuple[frozenset, frozenset, frozenset]:
 
 
 def label_model(fired: np.ndarray, labels: np.ndarray, rounds: int = 25) -> np.ndarray:
-    """Posterior of the toxic class for each row of votes, with the labels' share of toxic rows as prior."""
+    """Posterior of the toxic class for each row of votes, with the labels' share of toxic rows as prior.
+
+    The given label is one more voter, right nine times in ten, so rows on which no voter fires have a say too.
+    """
     toxic = labels * 0.8 + 0.1
+    given = np.log(toxic / (1 - toxic))
     share = np.clip(labels.mean(), 0.01, 0.99)
     for _ in range(rounds):
         hit, slip = ((q @ fired + 0.1) / (q.sum() + 1) for q in (toxic, 1 - toxic))
@@ -122,7 +126,7 @@ def label_model(fired: np.ndarray, labels: np.ndarray, rounds: int = 25) -> np.n
         shared = np.clip((rest.T @ rest) / np.outer(spread, spread), 0, 1)
         np.fill_diagonal(shared, 0)
         votes_for = fired * np.log(hit / slip) / (1 + fired @ shared)
-        toxic = 1 / (1 + np.exp(-np.clip(votes_for.sum(1) + np.log(share / (1 - share)), -30, 30)))
+        toxic = 1 / (1 + np.exp(-np.clip(votes_for.sum(1) + given + np.log(share / (1 - share)), -30, 30)))
     return toxic
 
 
