@@ -116,7 +116,7 @@ def test_pipeline_stages_take_odd_documents(spark, make_docs, odd):
     import corpus_pipeline
 
     docs = make_docs([(1, None), (2, ""), (None, None), (3, "a b"), (3, "a b"), (4, "x " * 70_000, None)]).withColumns(
-        {n: F.lit(n) for n in ("score", "found", "secrets", "size", "at", "copy", "kept", "key")})
+        {n: F.lit(n) for n in ("score", "found", "secrets", "size", "at", "copy", "kept", "key", "mix", "row", "copies", "rules")})
     for given in (docs, docs.limit(0)):
         for name, stage in corpus_pipeline.STAGES:
             out = stage(spark, given, odd)
