@@ -103,36 +103,34 @@ def _first_pairs(bands: DataFrame, least: float) -> DataFrame:
 def _drawn(bands: DataFrame, groups: DataFrame, draw: int) -> DataFrame:
     """Members of the bands that hold several groups, each with its group and the band's two pivots.
 
-    The first pivot is of the group that has most members in the band, the second of another one.
     A member has the same rank in all its bands, so bands of the same members share their pivots.
     """
     placed = bands.join(groups, "id")
     member = F.struct(F.xxhash64("id", F.lit(draw)).alias("h"), "id", "n", "component")
-    first = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("c"), F.min(member).alias("first"))
-    pivots = first.groupBy("band").agg(
-        F.max(F.struct("c", "first"))["first"].alias("p"), F.min("first").alias("x"), F.max("first").alias("y")).filter("x.id <> y.id")
-    other = F.when(F.col("x.component") == F.col("p.component"), F.col("y")).otherwise(F.col("x"))
-    return saved(placed.join(pivots.select("band", "p", other.alias("q")), "band"), "drawn")
+    pivots = placed.groupBy("band").agg(
+        F.min(member).alias("p"), F.max(member).alias("q"), F.min("component").alias("x"), F.max("component").alias("y"))
+    return saved(placed.join(pivots.filter("x <> y").drop("x", "y"), "band"), "drawn")
 
 
 def _open_pairs(drawn: DataFrame, least: float) -> DataFrame:
-    """Members outside their band's largest group with pivots of other groups, as ``a``, ``b`` and their groups ``ca``, ``cb``.
+    """Members with pivots of other groups, as ``a``, ``b`` and their groups ``ca``, ``cb``.
 
-    Members of the largest group meet no pivot, so a single outlier does not send all of them out.
+    Members that are in the pivots' group already are left out first, and the others meet each pivot
+    once, however many bands they share with it.
     """
     one, other = F.struct("id", "component"), F.struct("p.id", "p.component")
     fits = lambda p: (p["component"] != F.col("component")) & (F.least("n", p["n"]) >= least * F.greatest("n", p["n"]))
-    met = (drawn.filter(F.col("component") != F.col("p.component"))
-           .select("id", "n", "component", F.filter(F.array("p", "q"), fits).alias("pivots")).filter(F.size("pivots") > 0)
-           .groupBy("id", "n", "component").agg(F.array_distinct(F.flatten(F.collect_set("pivots"))).alias("pivots")))
+    bare = lambda p: F.struct(p["id"].alias("id"), p["component"].alias("component"))
+    met = (drawn.select("id", "component", F.transform(F.filter(F.array("p", "q"), fits), bare).alias("pivots"))
+           .filter(F.size("pivots") > 0).groupBy("id", "component").agg(F.array_distinct(F.flatten(F.collect_set("pivots"))).alias("pivots")))
     return (met.select("id", "component", F.explode("pivots").alias("p"))
             .select(F.greatest(one, other).alias("a"), F.least(one, other).alias("b")).distinct()
             .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), F.col("a.component").alias("ca"), F.col("b.component").alias("cb")))
 
 
 def _unsettled(drawn: DataFrame) -> DataFrame:
-    """Members, with their groups, that share a band with another group and were not its first pivot."""
-    rest = drawn.filter("id <> p.id")
+    """Members, with their groups, that share a band with another group and were not its pivots."""
+    rest = drawn.filter("id <> p.id and id <> q.id")
     several = rest.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y")
     return rest.join(several.select("band"), "band").select("id", "component").distinct()
 
@@ -247,8 +245,8 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
         if more.isEmpty():
             break
         groups = _renamed(groups, components(more))
-        # The first pivot has met every member of another group in its band, so it takes no part in later draws.
-        bands = drawn.filter("id <> p.id").select("id", "n", "band")
+        # The pivots have met every member of their band, so they take no part in its later draws.
+        bands = drawn.filter("id <> p.id and id <> q.id").select("id", "n", "band")
     last = _linked(_rare_pairs(_unsettled(drawn), sets, least), sets, least).select("ca", "cb").distinct()
     groups = _renamed(groups, components(last))
     names = classes.select("same", "id").join(groups, "id", "left").select(
