@@ -81,7 +81,12 @@ def _closest(queries: np.ndarray, points: np.ndarray, ids: np.ndarray, k: int) -
     norms = (points ** 2).sum(1)
     for q in queries:
         rough = norms - 2 * points @ q
-        near = np.arange(len(points)) if len(points) <= 2 * k else np.argpartition(rough, 2 * k - 1)[:2 * k]
+        if len(points) > k:
+            # All that rounding could put among the nearest is measured exactly, however many are tied.
+            margin = 1e-12 * len(q) * (np.abs(norms).max() + q @ q)
+            near = np.flatnonzero(rough <= np.partition(rough, k - 1)[k - 1] + margin)
+        else:
+            near = np.arange(len(points))
         exact = np.sqrt(((points[near] - q) ** 2).sum(1))
         order = np.lexsort((ids[near], exact))[:k]
         yield exact[order], ids[near][order]
@@ -151,7 +156,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, recall: float = 0
     ``score`` is the Euclidean distance, ties go to the smaller id.  Vectors that are NULL, zero or
     hold NULL or non-finite components take no part, nor do those whose length is not the most
     common one, or those without an id.  Equal vectors are one point with its ``k + 1`` smallest
-    ids, which is all that can be among anyone's nearest.  ``recall`` is the share of true
+    ids, which is all that can be among anyone's nearest.  Repeated rows count once.  ``recall`` is the share of true
     neighbours that the windows are set to hold, measured on ``tested`` queries.
     """
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -163,12 +168,12 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, recall: float = 0
         return vectors.sparkSession.createDataFrame([], names)
     good = good.filter(F.size("v") == length["n"]).withColumn("same", F.struct(
         F.xxhash64("v").alias("a"), F.xxhash64("v", F.lit(1)).alias("b")))
-    turn = F.row_number().over(Window.partitionBy("same").orderBy("vec_id"))
+    turn = F.dense_rank().over(Window.partitionBy("same").orderBy("vec_id"))
     points = good.withColumn("turn", turn).filter(F.col("turn") <= k + 1).groupBy("same").agg(
-        F.min("vec_id").alias("id"), F.any_value("v").alias("v"), F.sort_array(F.collect_list("vec_id")).alias("ids"))
+        F.min("vec_id").alias("id"), F.any_value("v").alias("v"), F.sort_array(F.collect_set("vec_id")).alias("ids"))
     points = saved(points, "points")
     queries = saved(good.filter("asks").select("vec_id", "same").join(points.select("same", "id"), "same")
-                    .select("vec_id", "id"), "queries")
+                    .select("vec_id", "id").distinct(), "queries")
     asked = points.join(queries.select("id").distinct(), "id", "left_semi").select("id", "v")
     sample = _matrix(points.select("v").orderBy(F.xxhash64("id")).limit(4096).toPandas()["v"])
     places = saved(_places(points.select("id", "v", _curve_keys(sample, seed)("v").alias("keys"))), "places")

@@ -58,3 +58,17 @@ def test_neighbours_on_the_curve_are_neighbours_in_space():
     keys = neighbours.hilbert_keys(cells, 3)
     path = cells[np.argsort(keys)]
     assert sorted(keys) == list(range(512)) and (np.abs(np.diff(path, axis=0)).sum(1) == 1).all()
+
+
+def test_ties_and_repeated_rows(spark):
+    # Vectors of zeros and ones lie at few different distances, so nearly every answer is decided by its id.
+    random = np.random.default_rng(4)
+    rows = {i: random.integers(0, 2, 12).astype(float).tolist() for i in range(900)}
+    rows = {i: v for i, v in rows.items() if any(v)}
+    table = spark.createDataFrame([*rows.items(), *[(7, rows[7])] * 3, *[(8, rows[8])] * 3], "vec_id long, embedding array<float>")
+    found = {}
+    for r in neighbours.nearest(table, F.col("vec_id") < 20).orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append(r["vec_id"])
+    for query in (i for i in rows if i < 20):
+        distance = lambda i: sum((a - b) ** 2 for a, b in zip(rows[i], rows[query]))
+        assert found[query] == sorted((i for i in rows if i != query), key=lambda i: (distance(i), i))[:10]
