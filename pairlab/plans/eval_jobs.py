@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pairlab.functions import labels as lb
 from pairlab.operators import curves as cv
 from pairlab.operators import metrics as mt
+from pairlab.operators.calibration import calibrated
 from pairlab.operators.latest import current_scores
 from pairlab.operators.sampling import sample_capped
 from pairlab.plans import sql_snippets as q
@@ -283,6 +284,52 @@ FROM best LEFT JOIN g USING (model)
 """
 
 
+def calibrate_duplicate_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Test scores of each duplicate model as probabilities that match how often such pairs are duplicates.
+
+    The curves are learned on train rows.  Writes each model's mean squared error on the labelled test rows,
+    before and after.
+    """
+    out_dir = job_dir(spark, "calibrated_scores")
+    stored = load_table(spark, tables, "pair_scores").withColumn("score", lb.class_probability("probability", 1))
+    scores = current_scores(stored, task="duplicate", require="score", columns=["split", "score"])
+    labels = duplicate_labelled(current_question_pairs(spark, tables, ["is_duplicate"])).select("pair_id", "label")
+    scores.join(labels, "pair_id", "left").write.parquet(f"{out_dir}/scores")
+    scored = spark.read.parquet(f"{out_dir}/scores")
+    train = scored.filter("split = 'train' AND label IS NOT NULL")
+    test = calibrated(train, scored.filter("split = 'test'"), "model")
+    test.write.parquet(f"{out_dir}/calibrated")
+    test = spark.read.parquet(f"{out_dir}/calibrated")
+    error = lambda c: F.avg(F.pow(F.col(c) - F.col("label"), 2))
+    (test.filter("label IS NOT NULL").groupBy("model").agg(error("score").alias("before"), error("calibrated").alias("after"))
+     .write.parquet(f"{out_dir}/mean_squared_errors"))
+    return test.select("model", "pair_id", "score", "calibrated")
+
+
+# The curve at a score is the greatest, over all ranges that begin at or before it, of the least mean
+# label over all ends at or after it.
+CALIBRATE_DUPLICATE_SCORES_SQL = f"""
+WITH {q.CURRENT_PAIRS},
+s AS (SELECT model, pair_id, split, probability[2] AS score FROM pair_scores
+      WHERE task = 'duplicate' AND probability[2] IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY pair_id, model ORDER BY scored_at DESC, score_id DESC) = 1),
+l AS (SELECT pair_id, CASE WHEN is_duplicate IS NULL THEN 0 ELSE TRY_CAST(trim(is_duplicate) AS DOUBLE) END AS label
+      FROM current_pairs),
+p AS (SELECT model, score, sum(label) AS y, count(*) AS n FROM s JOIN l USING (pair_id)
+      WHERE split = 'train' AND label IN (0, 1) GROUP BY model, score),
+c AS (SELECT *, sum(y) OVER w AS cy, sum(n) OVER w AS cn FROM p WINDOW w AS (PARTITION BY model ORDER BY score)),
+r AS (SELECT a.model, a.score AS first, b.score,
+             min((b.cy - a.cy + a.y) / (b.cn - a.cn + a.n)) OVER (PARTITION BY a.model, a.score ORDER BY b.score DESC) AS least
+      FROM c a JOIN c b ON a.model = b.model AND a.score <= b.score),
+f AS (SELECT model, score, max(least) AS v FROM r GROUP BY model, score),
+t AS (SELECT s.model, s.pair_id, s.score, lo.score AS x0, lo.v AS v0 FROM s ASOF LEFT JOIN f lo
+      ON s.model = lo.model AND s.score >= lo.score WHERE s.split = 'test'),
+u AS (SELECT t.*, hi.score AS x1, hi.v AS v1 FROM t ASOF LEFT JOIN f hi ON t.model = hi.model AND t.score <= hi.score)
+SELECT model, pair_id, score, CASE WHEN x0 IS NULL THEN v1 WHEN x1 IS NULL OR x1 = x0 THEN v0
+                                   ELSE v0 + (v1 - v0) * (score - x0) / (x1 - x0) END AS calibrated FROM u
+"""
+
+
 def precision_recall_curve(spark: SparkSession, tables: str) -> DataFrame:
     """Precision-recall points of each duplicate model per split, with the (recall 0, precision 1) end."""
     return cv.pr_curve(scored_duplicates(spark, tables), MS)

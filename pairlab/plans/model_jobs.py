@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from pairlab.operators import curves as cv
 from pairlab.operators import metrics as mt
 from pairlab.operators.evaluate import evaluate
 from pairlab.operators.importances import top_importances
-from pairlab.operators.sampling import keeps_everything, sample_capped, sample_fraction
+from pairlab.operators.sampling import assign_folds, keeps_everything, sample_capped, sample_fraction
 from pairlab.plans import eval_jobs
 from pairlab.plans import models as md
 from pairlab.plans.pipelines import WORD_TASKS, duplicate_features, feature_names, nli2_features, nli3_features
@@ -137,6 +138,34 @@ def tune_duplicate_per_fold(spark: SparkSession, tables: str) -> DataFrame:
     return wr.stored(report.select("reg_param", "elastic_net_param", "fold", "held_out_rows", "auc"), f"{out_dir}/folds")
 
 
+def find_label_errors(spark: SparkSession, tables: str, seed: int = 42) -> DataFrame:
+    """Each question pair's label beside the opinion of a model that never saw the pair, and whether to relabel it.
+
+    Two models are fitted, features included, each on one half of the pairs, and each judges the other half.
+    A label is suspect if the model is on the other side of one half, and at least as sure as it is on average
+    of pairs that do carry the other label.  Without pairs in one half, the other has no probability.
+    """
+    out_dir = job_dir(spark, "label_errors")
+    pairs = duplicate_labelled(current_question_pairs(spark, tables, ["question1", "question2", "is_duplicate"]))
+    halves = wr.stored(assign_folds(pairs.drop("is_duplicate"), "pair_id", 2, seed, fold_col="fold"), f"{out_dir}/pairs")
+    for fold in (0, 1):
+        known, judged = halves.filter(F.col("fold") != fold), halves.filter(F.col("fold") == fold)
+        if known.isEmpty():
+            scored = judged.withColumn("probability", F.lit(None).cast("double"))
+        else:
+            features, assembled = md.fit_features(spark, known, duplicate_features(), ["label"])
+            model = PipelineModel(stages=[*features.stages, md.logistic_binary().fit(assembled)])
+            scored = md.class_one_probability(model.transform(judged).select("pair_id", "label", "fold", "probability"))
+        scored.select("pair_id", "label", F.col("fold").cast("int"), "probability").write.mode("append").parquet(f"{out_dir}/judged")
+    judged = spark.read.parquet(f"{out_dir}/judged")
+    usual = {r["label"]: r["mean"] for r in judged.groupBy("label").agg(F.avg("probability").alias("mean")).collect()}
+    p, never = F.col("probability"), F.lit(False)
+    missed = (p > 0.5) & (p >= usual[1.0]) if usual.get(1.0) is not None else never
+    wrong = (p < 0.5) & (p <= usual[0.0]) if usual.get(0.0) is not None else never
+    suspect = F.coalesce(F.when(F.col("label") == 0, missed).otherwise(wrong), never)
+    return judged.withColumn("suspect", suspect)
+
+
 def _settings(spark: SparkSession, best: dict) -> DataFrame:
     return spark.createDataFrame([(k, float(v)) for k, v in best.items()], "param string, value double")
 
@@ -246,6 +275,34 @@ def train_nli_forest(spark: SparkSession, tables: str) -> DataFrame:
     return _train_nli3(spark, tables, "nli_forest")
 
 
+def nli_one_sentence_check(spark: SparkSession, tables: str) -> DataFrame:
+    """How well three-way labels can be guessed from one sentence alone: held-out accuracy per kind of input.
+
+    Pairs whose labels one sentence gives away teach a model little about inference.  The same softmax regression
+    is trained on the premise, on the hypothesis and on both, and compared with always giving the most frequent
+    label.  Every feature is fitted by itself, so those of one sentence are cut out of the features of both.
+    One task trains the word vectors: with more, a change to one sentence could shift what the other gives.
+    """
+    out_dir = job_dir(spark, "one_sentence_check")
+    train, held = nli3_rows(spark, tables, fraction=0.8)
+    features, assembled = md.fit_features(spark, train, nli3_features(word_partitions=1), ["label"])
+    held = wr.stored(features.transform(held).select("label", "features"), f"{out_dir}/held_out_features")
+    names = feature_names(features)
+    of = lambda view, length: [i for i, n in enumerate(names) if n.removeprefix("tfidf:").startswith(f"{view}:") or n == length]
+    inputs = {"premise": of("sentence1", "len_a"), "hypothesis": of("sentence2", "len_b"), "both": list(range(len(names)))}
+    usual = assembled.groupBy("label").count().orderBy(F.desc("count"), "label").first()["label"]
+    shares = {"majority": held.agg(F.avg((F.col("label") == usual).cast("double"))).first()[0]}
+    for name, kept in inputs.items():
+        cut = VectorSlicer(inputCol="features", outputCol="kept", indices=kept)
+        model = md.logistic_multinomial().setFeaturesCol("kept").fit(cut.transform(assembled))
+        said = model.transform(cut.transform(held))
+        shares[name] = said.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
+    rows, least = held.count(), shares["majority"]
+    return spark.createDataFrame([(name, rows, shares[name], None if least is None else shares[name] - least)
+                                  for name in (*inputs, "majority")],
+                                 "inputs string, held_out_rows long, accuracy double, gain double")
+
+
 # --- binary inference ---------------------------------------------------------------------
 
 def fit_nli2_model(spark: SparkSession, tables: str, seed: int = 42, parallelism: int = 4,

@@ -31,7 +31,7 @@ def test_matches_reference_sql(spark, sf001, mod, job, sql_name):
                                  "upsert_question_pairs", "score_histogram", "count_vectors", "metrics_summary",
                                  "sampled_roc_curve", "hot_question_quality", "export_duplicate_predictions",
                                  "standardize_scalars", "ingest_unlabelled_tsv", "roc_curve_corners",
-                                 "tune_decision_threshold", "metrics_summary_nli3", "key_metrics",
+                                 "tune_decision_threshold", "calibrate_duplicate_scores", "metrics_summary_nli3", "key_metrics",
                                  "negation_flags_unfiltered"])
 def test_matches_reference_sql_on_dirty_tables(spark, odd, job):
     for mod in MODULES:
