@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from itertools import combinations
 
@@ -9,6 +10,7 @@ import pytest
 
 from compare import diff
 from pairlab.operators.components import connected_components
+from pairlab.operators.cosine_join import similar_texts, word_weights
 from pairlab.operators.set_join import similar_sets
 from pairlab.plans import question_jobs
 
@@ -56,7 +58,23 @@ def test_similar_sets_are_all_found(spark, least):
     assert {(r.a, r.b): r.similarity for r in found} == want and len(found) == len(want)
 
 
-@pytest.mark.parametrize("job", ["duplicate_question_groups", "find_unlabelled_duplicates"])
+@pytest.mark.parametrize("least", [0.3, 0.9])
+def test_similar_texts_are_all_found(spark, least):
+    chance = random.Random(3)
+    text = lambda: chance.choices("abcdefghijklmnop", weights=range(1, 17), k=chance.choice((1, 2, 5, 9)))
+    known, asked = ({i: [*text(), "everywhere"] for i in range(n)} for n in (150, 80))
+    asked |= {900: ["everywhere"], 901: ["new"], 902: ["new", "p", "p"]}
+    df = {w: sum(w in t for t in known.values()) for t in (*known.values(), *asked.values()) for w in t}
+    weight = {w: math.log((len(known) + 1) / (n + 1)) for w, n in df.items()}
+    dot = lambda x, y: sum(x.count(w) * y.count(w) * weight[w] ** 2 for w in {*x, *y})
+    want = {(a, k): dot(x, y) / math.sqrt(dot(x, x) * dot(y, y)) for a, x in asked.items() for k, y in known.items() if dot(x, y)}
+    rows = lambda texts: spark.createDataFrame(list(texts.items()), "id long, words array<string>")
+    counts = spark.createDataFrame([(w, n) for w, n in df.items() if n], "word string, df long")
+    found = similar_texts(*(word_weights(rows(t), counts, len(known)) for t in (asked, known)), least).collect()
+    assert {(r.asked, r.known): r.similarity for r in found} == pytest.approx({p: s for p, s in want.items() if s >= least})
+
+
+@pytest.mark.parametrize("job", ["duplicate_question_groups", "find_unlabelled_duplicates", "suggest_known_questions"])
 def test_matches_reference_sql(spark, sf0001, odd, job):
     for tables in (sf0001, odd):
         problem = diff(getattr(question_jobs, job)(spark, tables), tables, getattr(question_jobs, f"{job.upper()}_SQL"))
