@@ -183,7 +183,12 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, recall: float = 0
     here = places.join(asked.select("id"), "id", "left_semi").select("id", "v", "curve", F.explode(F.sequence(
         F.floor(F.greatest(F.col("place") - reach, F.lit(0)) / block),
         F.floor((F.col("place") + reach) / block))).alias("block"), F.lit(True).alias("asks"))
-    found = there.union(here).groupBy("curve", "block").applyInPandas(_search(k + 1), "q long, d double, id long").distinct()
+    # A block that very many queries reach is searched in several parts, each with its share of the queries.
+    busy = here.groupBy("curve", "block").agg(F.ceil(F.count(F.lit(1)) / block).alias("parts"))
+    there = there.join(busy, ["curve", "block"]).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    here = here.join(busy, ["curve", "block"]).withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+    found = there.unionByName(here).drop("parts").groupBy("curve", "block", "part").applyInPandas(
+        _search(k + 1), "q long, d double, id long").distinct()
     each = found.join(points.select("id", "ids"), "id").select("q", "d", F.explode("ids").alias("vec_id"))
     best = each.withColumn("r", F.row_number().over(Window.partitionBy("q").orderBy("d", "vec_id"))).filter(F.col("r") <= k + 1)
     answers = queries.select(F.col("vec_id").alias("query_id"), F.col("id").alias("q")).join(best, "q").filter("query_id <> vec_id")

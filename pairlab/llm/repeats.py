@@ -11,8 +11,8 @@ each start belongs to one run only.
   routes at a time, by a run-length compressed Burrows-Wheeler transform: match lengths are worked
   out at the ends of its runs alone, and the matching statistics of all other places follow by
   streaming over the text, as a match shortens by one with each step.
-* A route with very many different runs would not fit one index; its strings are counted one by
-  one by their hashes, which spreads them over all tasks.
+* A route with very many different runs, or very long ones, would not fit one index; its strings are
+  counted one by one by their hashes, which spreads them over all tasks.
 """
 
 from __future__ import annotations
@@ -195,23 +195,25 @@ def _repeated_runs(docs: DataFrame, found: DataFrame, window: int, index_bytes:
     kinds = saved(found.groupBy("route", "digest").agg(
         F.count(F.lit(1)).alias("copies"), F.max("again").alias("again"), F.any_value("size").alias("size"),
         F.min(F.struct("row", "start")).alias("seen")), "runs")
-    per_route = kinds.groupBy("route").agg(F.count(F.lit(1)).alias("kinds"), F.max("again").alias("inner")).filter(
-        "kinds > 1 or inner")
+    n, size = F.count(F.lit(1)), F.sum(F.col("size") + (window - 1))
+    per_route = kinds.groupBy("route").agg(((n > most_runs) | (size > 2 * index_bytes)).alias("large"), n.alias("kinds"),
+                                           F.max("again").alias("inner")).filter("kinds > 1 or inner").drop("kinds", "inner")
     whole = F.array(F.struct(F.lit(0).alias("a"), F.col("size").alias("b"))).cast(_SPANS)
     plain = kinds.filter("copies > 1").join(per_route, "route", "left_anti").select("route", "digest", whole.alias("spans"))
-    mixed = kinds.join(per_route, "route").select("route", "digest", "copies", "size", "kinds", "seen.*")
-    wanted = mixed.groupBy("row").agg(F.collect_list(F.struct("route", "digest", "copies", "size", "kinds", "start")).alias("w"))
-    cut = docs.join(wanted, "row").select("text", F.explode("w").alias("w")).select(
+    mixed = kinds.join(per_route, "route").select("route", "digest", "copies", "size", "large", "seen.*")
+    wanted = mixed.groupBy("row").agg(F.collect_list(F.struct("route", "digest", "copies", "size", "large", "start")).alias("w"))
+    # Equal rows are cut once.
+    cut = docs.join(wanted, "row").dropDuplicates(["row"]).select("text", F.explode("w").alias("w")).select(
         "w.*", F.substring(F.col("text"), F.col("w.start") + 1, F.col("w.size") + window - 1).alias("bytes"))
     cut = saved(cut.drop("start"), "open_runs")
-    small = (cut.filter(F.col("kinds") <= most_runs).repartition("route").sortWithinPartitions("route")
+    small = (cut.filter(~F.col("large")).repartition("route").sortWithinPartitions("route")
              .mapInPandas(_indexed(window, index_bytes), f"route long, digest long, spans {_SPANS}"))
-    each = cut.filter(F.col("kinds") > most_runs).select(
+    each = cut.filter("large").select(
         "route", "digest", "copies", F.posexplode(strings("bytes")).alias("a", "string"))
     often = each.groupBy("string").agg(F.sum("copies").alias("n")).filter("n > 1").select("string")
-    large = each.join(often, "string").groupBy("route", "digest").agg(F.collect_set("a").alias("starts")).select(
+    counted = each.join(often, "string").groupBy("route", "digest").agg(F.collect_set("a").alias("starts")).select(
         "route", "digest", _ranges("starts").alias("spans"))
-    return plain.union(small).union(large)
+    return plain.union(small).union(counted)
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", window: int = 400,
@@ -233,6 +235,6 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", win
     verdicts = _repeated_runs(rows.select("row", "text"), found, window, index_bytes, most_runs, strings)
     spans = (found.join(verdicts, ["route", "digest"]).select("row", "start", F.explode("spans").alias("s"))
              .select("row", (F.col("start") + F.col("s.a")).alias("a"), (F.col("start") + F.col("s.b") + window - 1).alias("b"))
-             .groupBy("row").agg(F.collect_list(F.struct("a", "b")).alias("spans")))
+             .groupBy("row").agg(F.collect_set(F.struct("a", "b")).alias("spans")))
     result = rows.join(spans, "row", "left").select("key", _cut("text", "spans").alias("c"))
     return result.select(F.col("key").alias(key), "c.*")

@@ -36,6 +36,18 @@ def test_recall_on_whole_tables(spark, folder, request):
     assert hits >= 0.9 * sum(map(len, want.values()))
 
 
+def test_recall_with_blocks_much_smaller_than_the_table(spark, sf001):
+    e = table(sf001, "embeddings")
+    rows = [(i, v) for i, v in zip(e.vec_id, e.embedding) if usable(v)]
+    assert len(rows) > 20 * 16
+    want = brute(rows, lambda i: i % 50 == 0)
+    vectors = spark.read.parquet(f"{sf001}/embeddings.parquet")
+    found = neighbours.nearest(vectors, F.col("vec_id") % 50 == 0, block=16).collect()
+    met = {(r["query_id"], r["vec_id"]) for r in found}
+    assert len(found) == sum(map(len, want.values()))
+    assert sum((q, i) in met for q, near in want.items() for i, _ in near) >= 0.9 * len(found)
+
+
 def test_copies_ties_and_odd_vectors(spark):
     r = np.random.default_rng(0)
     rows = [(i, [1.0, 2.0, 3.0]) for i in range(100, 160)] + [(i, r.normal(size=3).tolist()) for i in range(300)if not 100 <= i < 160]

@@ -51,6 +51,32 @@ def test_odd_texts_and_small_indexes(make_docs):
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_shared_passages_go_and_all_else_stays(make_docs):
+    r = random.Random(5)
+    text = lambda n: " ".join("".join(r.choices("abcdefghijklmnop", k=r.randrange(2, 9))) for _ in range(n))
+    passages = [text(n) for n in (75, 110, 400)]
+    docs, want = [], {}
+    for i in range(60):
+        held = [p for k, p in enumerate(passages) if i % (k + 4) == 0 and i < 40]
+        # A sign of its own at each side keeps a document's match from going beyond the passage.
+        sign = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZqrstuvwxyz"[i % 46]
+        parts = [sign + text(30) + sign for _ in range(len(held) + 1)]
+        docs.append((i, "".join(a + b for a, b in zip(parts, [*held, ""]))))
+        want[i] = ([len(p) for p in held], "".join(parts).encode())
+    assert min(map(len, passages)) >= 400
+    found = repeats.remove_repeats(make_docs(docs)).collect()
+    assert {x["doc_id"]: ([s["stop"] - s["start"] for s in x["removed"]], bytes(x["kept"])) for x in found} == want
+
+
+def test_equal_rows_share_one_verdict(make_docs):
+    r = random.Random(6)
+    text = lambda n: "".join(r.choices("abcdef ", k=n))
+    whole, other = text(700), text(300)
+    rows = [(1, whole)] * 200 + [(2, other + whole[100:400]), (3, text(500))]
+    found = repeats.remove_repeats(make_docs(rows), window=50).collect()
+    assert sorted((x["doc_id"], len(x["kept"]), len(x["removed"])) for x in found) == [(1, 0, 1)] * 200 + [(2, 300, 1), (3, 500, 0)]
+
+
 def test_match_lengths():
     texts = [b"abracadabra", b"cadabra!", b"", b"zzzz"]
     best, starts = repeats.match_lengths(texts)
