@@ -11,7 +11,7 @@ import pytest
 from compare import diff
 from pairlab.operators.components import connected_components
 from pairlab.operators.cosine_join import similar_texts, word_weights
-from pairlab.operators.set_join import similar_sets
+from pairlab.operators.set_join import _keys, similar_sets
 from pairlab.plans import question_jobs
 
 
@@ -58,6 +58,28 @@ def test_similar_sets_are_all_found(spark, least):
     assert {(r.a, r.b): r.similarity for r in found} == want and len(found) == len(want)
 
 
+def test_similar_sets_of_any_size(spark):
+    """Large sets are found too, next to small ones and across the sizes where the index changes."""
+    chance = random.Random(5)
+    sets = []
+    for n in (2, 6, 30, 33, 38, 40, 41, 44, 48, 60, 150, 400):
+        start = chance.sample(range(5000), n)
+        for changed in (0, n // 20, n // 12, n // 9, n // 9 + 1, n // 5):
+            sets.append({*start[changed:], *chance.sample(range(5000, 9000), changed)})
+            sets.append({*start[changed:]})
+    alike = {(a, b): len(x & y) / len(x | y) for (a, x), (b, y) in combinations(enumerate(sets), 2)}
+    table = spark.createDataFrame([(i, [str(m) for m in s]) for i, s in enumerate(sets)], "id long, words array<string>")
+    found = similar_sets(table, "id", "words", 0.8).collect()
+    assert {(r.a, r.b): r.similarity for r in found} == {p: s for p, s in alike.items() if s >= 0.8}
+
+
+def test_pairs_that_only_share_a_frequent_word_do_not_meet():
+    """The number of keys of a set doesn't grow with the sizes that similar sets may have."""
+    keys = _keys({0: 100, 1: 90}, 0.8)
+    assert len(keys(list(range(14)))) == 6 and not {*keys([0, *range(10, 20)])} & {*keys([0, *range(30, 40)])}
+    assert len(keys(list(range(500)))) < 500
+
+
 @pytest.mark.parametrize("least", [0.3, 0.9])
 def test_similar_texts_are_all_found(spark, least):
     chance = random.Random(3)
