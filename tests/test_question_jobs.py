@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
 
 from compare import diff
 from pairlab.operators.components import connected_components
-from pairlab.operators.cosine_join import similar_texts, word_weights
+from pairlab.operators.cosine_join import pair_index, similar_texts, word_weights
 from pairlab.operators.set_join import _keys, similar_sets
 from pairlab.plans import question_jobs
 
@@ -96,6 +97,37 @@ def test_similar_texts_are_all_found(spark, least):
     assert {(r.asked, r.known): r.similarity for r in found} == pytest.approx({p: s for p, s in want.items() if s >= least})
 
 
+def test_similar_long_texts_are_all_found(spark):
+    """Texts of many words meet each other, and short ones where they repeat a word often."""
+    chance = random.Random(6)
+    known, asked = {}, {}
+    for i, n in enumerate((3, 12, 20, 24, 25, 30, 60, 200)):
+        base = [f"w{w}" for w in chance.sample(range(900), n)]
+        for j, kept in enumerate((n, n * 2 // 3, n // 2, n // 3)):
+            known[10 * i + j] = base[:kept] + [f"w{w}" for w in chance.sample(range(900), n - kept)]
+            asked[10 * i + j] = base[-kept:] + [base[0]] * (8 * j)
+    counts = Counter(w for t in known.values() for w in {*t})
+    weight = lambda w: math.log((len(known) + 1) / (counts[w] + 1))
+    vectors = lambda texts: {i: {w: n * weight(w) for w, n in Counter(t).items()} for i, t in texts.items()}
+    dot = lambda x, y: sum(v * y.get(w, 0) for w, v in x.items())
+    alike = {(a, k): dot(x, y) / math.sqrt(dot(x, x) * dot(y, y)) for a, x in vectors(asked).items() for k, y in vectors(known).items()}
+    rows = lambda texts: spark.createDataFrame(list(texts.items()), "id long, words array<string>")
+    weighed = [word_weights(rows(t), spark.createDataFrame(list(counts.items()), "word string, df long"), len(known)) for t in (asked, known)]
+    want = {p: s for p, s in alike.items() if s >= 0.5}
+    assert {(r.asked, r.known): r.similarity for r in similar_texts(*weighed, 0.5).collect()} == pytest.approx(want)
+    best = {(r.asked, r.known) for r in similar_texts(*weighed, 0.5, most=1).collect()}
+    assert best >= {max((s, p) for p, s in want.items() if p[0] == a)[1] for a, _ in want}
+
+
+def test_pairs_of_frequent_words_are_no_keys(spark):
+    """Texts meet on rare words, and those of very many light words are not in the index."""
+    even = lambda i, n: (i, [f"w{w}" for w in range(n)], [n ** -0.5] * n)
+    light = (2, ["rare", "less", "often", "always"], [0.8, 0.58, 0.1, 0.1])
+    mixed = (4, [f"w{w}" for w in range(300)], [0.12] * 5 + [0.056] * 295)
+    texts = spark.createDataFrame([even(1, 8), light, even(3, 200), mixed], "id long, words array<string>, weights array<double>")
+    assert Counter(r.id for r in pair_index(texts, 0.5).collect()) == {1: 28, 2: 5}
+
+
 @pytest.mark.parametrize("job", ["duplicate_question_groups", "find_unlabelled_duplicates", "suggest_known_questions"])
 def test_matches_reference_sql(spark, sf0001, odd, job):
     for tables in (sf0001, odd):
