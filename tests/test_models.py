@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from pairlab.functions.labels import keyed_unit
@@ -85,3 +86,11 @@ def test_forest_importances_are_named(spark, sf0001):
     assert all(a.importance >= b.importance for a, b in zip(top, top[1:]))
     scalars = {"length_diff", "length_ratio", "overlap", "jaccard", "neg_a", "neg_b", "mismatch"}
     assert all(":" in r.feature or r.feature in scalars for r in top)
+
+
+def test_vector_entries_skip_zeros(spark):
+    """Sparse vectors are read as they are stored, however wide they are; dense ones give the same entries."""
+    rows = [(1, Vectors.sparse(2_000_000_000, [3, 5, 1_999_999_999], [1.5, 0.0, 2.0])), (2, Vectors.dense([0.0, 4.0, 0.0])), (3, Vectors.sparse(4, [], []))]
+    found = spark.createDataFrame(rows, ["id", "v"]).select("id", *mj.sparse_entries("v")).orderBy("id").collect()
+    assert [(r.width, [tuple(e) for e in r.entries]) for r in found] == [
+        (2_000_000_000, [(3, 1.5), (1_999_999_999, 2.0)]), (3, [(1, 4.0)]), (4, [])]
