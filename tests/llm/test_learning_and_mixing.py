@@ -4,6 +4,7 @@ import os
 import sys
 from collections import Counter
 
+import numpy as np
 import pytest
 from conftest import table
 from pyspark.sql import functions as F
@@ -51,6 +52,18 @@ def test_classifiers_without_labels_and_on_odd_texts(spark, make_docs):
     assert {r["s"] for r in docs.select(even(utf8("text")).alias("s")).collect()} == {0.5}
 
 
+def test_quality_learns_from_every_labelled_document(spark, make_docs):
+    """Many small groups give nearly the scores of one large group, and no labelled document is left out."""
+    docs = make_docs([(i, "## >> ## " * (1 + i % 9) if i % 3 == 0 else f"A plain sentence number {i}, with an end. " * (1 + i % 5)) for i in range(600)])
+    labels = spark.createDataFrame([(i, int(i % 3 != 0)) for i in range(600)], "doc_id long, quality int")
+    dealt = quality._dealt(docs, labels, 50, "quality", "text", "doc_id")
+    assert dealt.count() == 12 and list(quality._total(dealt, lambda x, good: np.r_[len(x), good.sum()])) == [600, 400]
+    for rows in (50, 10_000):
+        score = quality.fit_quality(docs, labels, rows=rows)
+        right = [(r["s"] >= 0.3) == (r["doc_id"] % 3 != 0) for r in docs.select("doc_id", score(utf8("text")).alias("s")).collect()]
+        assert sum(right) >= 595
+
+
 def brute_targets(sizes, weights=(3, 1, 2)):
     names = sorted((s for s in sizes if s is not None), key=lambda s: [ord(c) for c in s]) + [None] * (None in sizes)
     weight = {s: weights[i % 3] for i, s in enumerate(names)}
