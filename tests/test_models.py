@@ -6,14 +6,17 @@ import os
 import tempfile
 
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler, Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from pairlab.functions.labels import keyed_unit
 from pairlab.plans import model_jobs as mj
+from pairlab.plans import models as md
 from pairlab.plans.pipelines import duplicate_features, feature_names, nli3_features
+from pairlab.plans.stages import PairTextFeatures
 
 
 @pytest.fixture(scope="module")
@@ -94,3 +97,13 @@ def test_vector_entries_skip_zeros(spark):
     found = spark.createDataFrame(rows, ["id", "v"]).select("id", *mj.sparse_entries("v")).orderBy("id").collect()
     assert [(r.width, [tuple(e) for e in r.entries]) for r in found] == [
         (2_000_000_000, [(3, 1.5), (1_999_999_999, 2.0)]), (3, [(1, 4.0)]), (4, [])]
+
+
+def test_word_vectors_take_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(md, "WORD_ROWS", 10)
+    rows = spark.createDataFrame([(i, "small green boat", "large red boat") for i in range(40)], ["id", "sentence1", "sentence2"])
+    words = Word2Vec(inputCol="filtered_a", outputCol="w2v_a", vectorSize=4, minCount=1, seed=1, numPartitions=1)
+    stages = [PairTextFeatures(recipe="nli3", textA="sentence1", textB="sentence2"), words,
+              VectorAssembler(inputCols=["w2v_a"], outputCol="features")]
+    fitted, _ = md.fit_features(spark, rows, Pipeline(stages=stages), ["id"])
+    assert fitted.stages[1].getNumPartitions() == 4 and words.getNumPartitions() == 1
